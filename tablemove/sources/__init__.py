@@ -1,5 +1,5 @@
 """Readers for the control tables, always with a declared schema."""
 
-from tablemove.sources.tables import SCHEMAS, read_table
+from tablemove.sources.tables import DDL, as_struct, read_table, schema_of
 
-__all__ = ["SCHEMAS", "read_table"]
+__all__ = ["DDL", "as_struct", "read_table", "schema_of"]

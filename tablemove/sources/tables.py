@@ -11,9 +11,8 @@ from pyspark.sql.types import StructType
 
 _KV = "array<struct<key:string,value:string>>"
 
-SCHEMAS: dict[str, StructType] = {
-    name: StructType.fromDDL(ddl)
-    for name, ddl in {
+DDL: dict[str, str] = dict(
+    {
         "access_log": (
             "request_id bigint, event_time timestamp, ingested_at timestamp, "
             "principal string, client string, action string, table_name string, "
@@ -65,9 +64,19 @@ SCHEMAS: dict[str, StructType] = {
             "message string, trace_id string, latency_ms double, "
             f"attrs {_KV}, cost_usd decimal(18,6), log_date date"
         ),
-    }.items()
-}
-SCHEMAS["app_logs_moved"] = SCHEMAS["app_logs"]
+    }
+)
+DDL["app_logs_moved"] = DDL["app_logs"]
+
+
+def as_struct(schema: StructType | str) -> StructType:
+    """A StructType from a DDL string (needs an active session) or as given."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def schema_of(name: str) -> StructType:
+    """Declared schema of control table ``name``."""
+    return as_struct(DDL[name])
 
 
 def table_path(root: str, name: str) -> str:
@@ -77,6 +86,6 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read control table ``name`` stored as ``<root>/<name>.parquet``."""
     reader = spark.read
-    if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
+    if name in DDL:
+        reader = reader.schema(DDL[name])
     return reader.parquet(table_path(root, name))
