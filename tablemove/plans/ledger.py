@@ -38,7 +38,8 @@ def latest_completed_by_source(run_ledger: DataFrame) -> DataFrame:
 def cutover_points(run_ledger: DataFrame) -> DataFrame:
     """Per source, the end of its earliest completed table-level attempt."""
     first = F.min(F.struct("end_time", "attempt_id", "destination"))
-    return _completed_table_level(run_ledger).groupBy("source").agg(first.alias("_f")).select(
+    done = _completed_table_level(run_ledger).where(F.col("end_time").isNotNull())
+    return done.groupBy("source").agg(first.alias("_f")).select(
         "source",
         F.col("_f.end_time").alias("cutover"),
         F.col("_f.destination").alias("cut_destination"),
