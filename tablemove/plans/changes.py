@@ -77,14 +77,18 @@ def table_state_history(catalog_events: DataFrame) -> DataFrame:
     orders versions runs over a handful of rows per table.
     """
     ev = distinct_events(catalog_events)
+    # Version 1 begins at the first event; when that event is itself an
+    # ALTER_COLUMNS, version 1 still comes first (step 0) and ends there.
     first = ev.groupBy("table_id").agg(F.min(F.struct(*EVENT_ORDER)).alias("f")).select(
-        "table_id", F.col("f.event_time").alias("t"), F.col("f.event_id").alias("eid"), F.lit(1).alias("v")
+        "table_id", F.col("f.event_time").alias("t"), F.col("f.event_id").alias("eid"),
+        F.lit(0).alias("step"), F.lit(1).alias("v"),
     )
     alters = ev.where(F.col("event_type") == "ALTER_COLUMNS").select(
-        "table_id", F.col("event_time").alias("t"), F.col("event_id").alias("eid"), F.col("schema_version").alias("v")
+        "table_id", F.col("event_time").alias("t"), F.col("event_id").alias("eid"),
+        F.lit(1).alias("step"), F.col("schema_version").alias("v"),
     )
     starts = first.unionByName(alters).groupBy("table_id", "v").agg(
-        F.min(F.struct("t", "eid")).alias("s")
+        F.min(F.struct("t", "eid", "step")).alias("s")
     )
     w = Window.partitionBy("table_id").orderBy(F.col("s"))
     drops = ev.where(F.col("event_type") == "DROP_TABLE").groupBy("table_id").agg(
