@@ -16,6 +16,7 @@ recorded, not raised, by ``run_step``.  Copies are single distributed jobs
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import uuid
 from dataclasses import asdict, dataclass
@@ -481,13 +482,16 @@ def convert_format(
     return run_step(entry, step)
 
 
-def compact_table(spark: SparkSession, name: str) -> LedgerEntry:
-    """Rewrite ``name`` with at most one file per partition, rows unchanged.
+def compact_table(spark: SparkSession, name: str, *, max_file_bytes: int | None = None) -> LedgerEntry:
+    """Rewrite ``name`` into fewer, larger files, rows unchanged.
 
-    Rows are repartitioned by the partition columns, so each partition value
-    is written by exactly one task as one file.  The rewrite goes to a staged
-    table that is swapped in by name: readers see the old table or the new
-    one, never a mix of old and new files.
+    By default each partition value (the whole table when unpartitioned) is
+    written by one task as one file.  With ``max_file_bytes`` the rows go
+    through a rebalance on the partition columns instead: adaptive execution
+    splits a hot partition over several tasks and merges small ones, giving
+    files of about that size, so no single task writes a huge partition.  The
+    rewrite goes to a staged table that is swapped in by name: readers see
+    the old table or the new one, never a mix of old and new files.
     """
     entry = LedgerEntry("COMPACT", name, name)
 
@@ -507,12 +511,17 @@ def compact_table(spark: SparkSession, name: str) -> LedgerEntry:
         try:
             obs = Observation("compact")
             df = spark.table(quote_name(name)).observe(obs, F.count(F.lit(1)).alias("rows"))
-            if info.partition_columns:
-                df = df.repartition(*[F.col(quote_name(c)) for c in info.partition_columns])
-            else:
-                df = df.coalesce(1)
+            parts = [F.col(quote_name(c)) for c in info.partition_columns]
             cols = [F.col(quote_name(f.name)) for f in describe(spark, staged).schema.fields]
-            _write_rows(df.select(*cols), staged)
+            if max_file_bytes:
+                with _session_conf(spark, {
+                    "spark.sql.adaptive.enabled": "true",
+                    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(max_file_bytes),
+                }):
+                    _write_rows(df.hint("rebalance", *parts).select(*cols), staged)
+            else:
+                df = df.repartition(*parts) if parts else df.coalesce(1)
+                _write_rows(df.select(*cols), staged)
             swap_in(spark, staged, name, int(obs.get["rows"]))
             e.rows_copied = int(obs.get["rows"])
         except Exception:
@@ -523,6 +532,22 @@ def compact_table(spark: SparkSession, name: str) -> LedgerEntry:
     return run_step(entry, step)
 
 
+@contextlib.contextmanager
+def _session_conf(spark: SparkSession, settings: dict[str, str]):
+    """Apply ``settings`` for the duration of a block, then restore them."""
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 # -------------------------------------------------------------- deprecation
 def deprecate(spark: SparkSession, source: str, destination: str, comment: str) -> None:
     """Mark ``source`` as replaced by ``destination``.
