@@ -11,8 +11,10 @@ guarantees the jobs need:
   ledgers, inventories).
 * ``AppendOnlyTable``: a partitioned Parquet folder that only ever receives
   rows whose key it does not hold yet.  Replaying a batch after a failure
-  therefore adds nothing.  The key check joins on the partition column too,
-  so dynamic partition pruning reads only the partitions a batch touches.
+  therefore adds nothing.  The key check reads only the partitions the batch
+  touches: their values (a handful of days per micro-batch) become a filter on
+  the partition column, which prunes the file listing before any scan, so the
+  cost of a batch does not grow with the table's history.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablemove.operators.catalog import column_ddl, describe, quote_name, table_exists
@@ -89,6 +92,23 @@ class AppendOnlyTable:
                 return self.spark.createDataFrame([], self.schema)
             raise
 
+    def partition_values(self, rows: DataFrame) -> list[tuple]:
+        """Distinct partition values of ``rows``: few per batch, bounded by its time span."""
+        return [tuple(r) for r in rows.select(*self.partition_by).distinct().collect()]
+
+    def read_partitions(self, values: list[tuple]) -> DataFrame:
+        """Stored rows of the given partition values only (pruned at listing)."""
+        if not values:
+            return self.spark.createDataFrame([], self.schema)
+        cond = None
+        for value in values:
+            one = None
+            for name, v in zip(self.partition_by, value):
+                c = F.col(name).eqNullSafe(F.lit(v))
+                one = c if one is None else one & c
+            cond = one if cond is None else cond | one
+        return self.read().where(cond)
+
     def append_new(self, rows: DataFrame) -> None:
         """Append the rows of ``rows`` whose key is not stored yet.
 
@@ -96,5 +116,10 @@ class AppendOnlyTable:
         """
         cols = [f.name for f in self.schema.fields]
         join_keys = list(dict.fromkeys(self.partition_by + self.keys))
-        fresh = rows.select(*cols).join(self.read().select(*join_keys), join_keys, "left_anti")
-        fresh.write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
+        rows = rows.select(*cols).persist()
+        try:
+            stored = self.read_partitions(self.partition_values(rows)).select(*join_keys)
+            fresh = rows.join(stored, join_keys, "left_anti")
+            fresh.write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
+        finally:
+            rows.unpersist()

@@ -72,15 +72,18 @@ def deprecated_usage(spark: SparkSession, inbox: str, area: str, schema_name: st
     def handle(batch: DataFrame, _batch_id: int) -> None:
         on_time = (F.unix_micros("ingested_at") - F.unix_micros("event_time")) <= F.lit(max_delay_seconds * 1_000_000)
         fresh = _resolved_batch(batch.where(on_time & (F.col("action") == "SELECT")), catalog_tables)
+        fresh = fresh.persist()
         reads.append_new(fresh.dropDuplicates(["request_id"]))
         touched = fresh.select("full_name", utc_hour("event_time").alias("hour")).distinct()
         counts = (
-            reads.read().select("full_name", "reader", utc_hour("event_time").alias("hour"))
+            reads.read_partitions(reads.partition_values(fresh))
+            .select("full_name", "reader", utc_hour("event_time").alias("hour"))
             .join(touched, ["full_name", "hour"], "left_semi")
             .groupBy("full_name", "hour")
             .agg(F.count(F.lit(1)).alias("reads"), F.count_distinct("reader").alias("readers"))
         )
         result.upsert(counts, ["full_name", "hour"])
+        fresh.unpersist()
 
     run_available(file_stream(spark, inbox, "access_log"), f"{area}/_checkpoint", handle)
     return result.read()
@@ -96,16 +99,17 @@ def cutover_alerts(spark: SparkSession, inbox: str, area: str, schema_name: str,
     )
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        fresh = _resolved_batch(batch, catalog_tables)
+        fresh = _resolved_batch(batch, catalog_tables).persist()
         seen.append_new(fresh.dropDuplicates(["request_id"]))
         touched = fresh.select("full_name", "reader", F.col("event_date").alias("day")).distinct()
         counts = (
-            seen.read().withColumnRenamed("event_date", "day")
+            seen.read_partitions(seen.partition_values(fresh)).withColumnRenamed("event_date", "day")
             .join(touched, ["full_name", "reader", "day"], "left_semi")
             .groupBy("full_name", "reader", "day")
             .agg(F.count(F.lit(1)).alias("accesses"), F.min("event_time").alias("first_access"))
         )
         alerts.upsert(counts, ["full_name", "reader", "day"])
+        fresh.unpersist()
 
     run_available(file_stream(spark, inbox, "access_log"), f"{area}/_checkpoint", handle)
     return alerts.read()
