@@ -120,6 +120,10 @@ class AppendOnlyTable:
         try:
             stored = self.read_partitions(self.partition_values(rows)).select(*join_keys)
             fresh = rows.join(stored, join_keys, "left_anti")
+            # Group rows by partition value before writing, so each value gets
+            # a few files rather than one per task; adaptive execution splits
+            # a hot value over several tasks.
+            fresh = fresh.hint("rebalance", *[F.col(c) for c in self.partition_by])
             fresh.write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
         finally:
             rows.unpersist()

@@ -151,7 +151,11 @@ def ingest_access_log(spark: SparkSession, raw: DataFrame, catalog_tables: DataF
 
     One row per request_id; rerunning over the same input adds nothing.
     """
-    rows = resolved_access(raw, catalog_tables, keep_unmatched=True).withColumn("event_date", utc_date("event_time"))
+    rows = (
+        resolved_access(raw, catalog_tables, keep_unmatched=True)
+        .withColumn("event_date", utc_date("event_time"))
+        .persist()
+    )
     good = rows.where(F.col("full_name").isNotNull()).select(
         "request_id", "event_time", F.col("reader").alias("principal"), "client", "action", "full_name", "status",
         "rows_read", "bytes_read", "duration_ms", "event_date",
@@ -162,8 +166,11 @@ def ingest_access_log(spark: SparkSession, raw: DataFrame, catalog_tables: DataF
         .otherwise(F.lit("table_name matches no catalog table")).alias("reason"),
         "event_date",
     )
-    clean.append_new(good)
-    quarantine.append_new(bad)
+    try:
+        clean.append_new(good)
+        quarantine.append_new(bad)
+    finally:
+        rows.unpersist()
 
 
 def ingest_access_log_job(spark: SparkSession, root: str) -> DataFrame:
