@@ -8,7 +8,7 @@ broadcast hash join from measured sizes and falls back to a sort-merge join
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemove.functions.names import full_name, reader, resolve_logged_name
@@ -32,16 +32,23 @@ def dedupe_requests(access: DataFrame) -> DataFrame:
     return access.dropDuplicates(["request_id"])
 
 
-def resolved_access(access: DataFrame, tables: DataFrame, keep_unmatched: bool = False) -> DataFrame:
+def resolved_access(
+    access: DataFrame, tables: DataFrame, keep_unmatched: bool = False, where: Column | None = None
+) -> DataFrame:
     """Deduplicated access rows with the catalog table each one names.
 
     Adds ``full_name`` (the matched catalog name, null when unmatched),
     ``table_id`` and ``reader``.  Unmatched rows are dropped unless
-    ``keep_unmatched``.
+    ``keep_unmatched``.  ``where`` (over the raw columns) is applied before
+    the deduplication: copies of a request are identical, so filtering first
+    gives the same rows, and the filter reaches the Parquet scan instead of
+    waiting behind the deduplicating shuffle.
     """
     names = catalog_entries(tables).select(
         F.col("full_name").alias("_match"), F.col("table_id")
     ).dropDuplicates(["_match"])
+    if where is not None:
+        access = access.where(where)
     rows = dedupe_requests(access).withColumn("_name", resolve_logged_name(F.col("table_name")))
     joined = rows.join(names, rows["_name"] == names["_match"], "left" if keep_unmatched else "inner")
     return joined.withColumn("full_name", F.col("_match")).withColumn(

@@ -58,8 +58,7 @@ def drop_readiness(
 
     since_col = F.timestamp_micros(F.lit(_utc_micros(since)))
     recent = (
-        resolved_access(access_log, catalog_tables)
-        .where(F.col("event_time") >= since_col)
+        resolved_access(access_log, catalog_tables, where=F.col("event_time") >= since_col)
         .groupBy(F.lower("full_name").alias("r_k"))
         .agg(F.count_distinct("reader").alias("recent_readers"), F.max("event_time").alias("last_access"))
     )

@@ -26,8 +26,7 @@ def deprecated_usage(access_log: DataFrame, catalog_tables: DataFrame) -> DataFr
     """Reads, distinct readers and last read per deprecated table (0 when unused)."""
     deprecated = catalog_entries(catalog_tables).where("deprecated").select("full_name")
     reads = (
-        resolved_access(access_log, catalog_tables)
-        .where(F.col("action") == READ)
+        resolved_access(access_log, catalog_tables, where=F.col("action") == READ)
         .join(deprecated, "full_name", "left_semi")
         .groupBy("full_name")
         .agg(
@@ -95,8 +94,7 @@ def _utc_micros(value: dt.datetime | str) -> int:
 def top_read_tables(access_log: DataFrame, catalog_tables: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most read tables (SELECT with status OK), ranked."""
     counts = (
-        resolved_access(access_log, catalog_tables)
-        .where((F.col("action") == READ) & (F.col("status") == "OK"))
+        resolved_access(access_log, catalog_tables, where=(F.col("action") == READ) & (F.col("status") == "OK"))
         .groupBy("full_name")
         .agg(
             F.count(F.lit(1)).alias("reads"),
@@ -125,8 +123,7 @@ def notify_readers(access_log: DataFrame, catalog_tables: DataFrame) -> DataFram
 def approx_distinct_readers(access_log: DataFrame, catalog_tables: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact reads and a HyperLogLog++ estimate of distinct readers per table."""
     return (
-        resolved_access(access_log, catalog_tables)
-        .where(F.col("action") == READ)
+        resolved_access(access_log, catalog_tables, where=F.col("action") == READ)
         .groupBy("full_name")
         .agg(
             F.count(F.lit(1)).alias("reads"),
@@ -143,8 +140,10 @@ def approx_read_quantiles(access_log: DataFrame, catalog_tables: DataFrame, accu
     """
     q = F.percentile_approx("duration_ms", [0.5, 0.95, 0.99], accuracy)
     return (
-        resolved_access(access_log, catalog_tables)
-        .where((F.col("action") == READ) & (F.col("status") == "OK") & F.col("duration_ms").isNotNull())
+        resolved_access(
+            access_log, catalog_tables,
+            where=(F.col("action") == READ) & (F.col("status") == "OK") & F.col("duration_ms").isNotNull(),
+        )
         .groupBy("full_name")
         .agg(F.count(F.lit(1)).alias("reads"), q.alias("q"))
         .select(
@@ -165,8 +164,7 @@ def approx_top_tables(access_log: DataFrame, catalog_tables: DataFrame, k: int =
     is within any stated tolerance of an estimate.
     """
     counts = (
-        resolved_access(access_log, catalog_tables)
-        .where(F.col("action") == READ)
+        resolved_access(access_log, catalog_tables, where=F.col("action") == READ)
         .groupBy("full_name")
         .agg(F.count(F.lit(1)).alias("reads_estimate"))
     )
@@ -186,7 +184,7 @@ def reads_by_table_version(
     from tablemove.plans.changes import version_intervals
 
     intervals = version_intervals(catalog_events)
-    reads = resolved_access(access_log, catalog_tables).where(F.col("action") == READ).select(
+    reads = resolved_access(access_log, catalog_tables, where=F.col("action") == READ).select(
         "request_id", "table_id", "full_name", "event_time"
     )
     cond = (
@@ -209,11 +207,9 @@ def coaccess_groups(access_log: DataFrame, catalog_tables: DataFrame) -> DataFra
     from tablemove.operators.graph import connected_components
 
     writes = (
-        resolved_access(access_log, catalog_tables)
-        .where(
-            (F.col("status") == "OK")
-            & F.col("action").isin(*WRITE_ACTIONS)
-            & F.col("client").startswith("job-")
+        resolved_access(
+            access_log, catalog_tables,
+            where=(F.col("status") == "OK") & F.col("action").isin(*WRITE_ACTIONS) & F.col("client").startswith("job-"),
         )
         .select("client", "full_name")
         .distinct()
