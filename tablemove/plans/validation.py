@@ -52,10 +52,32 @@ def compare_column_stats_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_column_profile(src: DataFrame, dst: DataFrame, columns=PROFILED_COLUMNS, rsd: float = 0.01) -> DataFrame:
-    """Exact rows and nulls, estimated distinct counts, per (column, side)."""
-    stats = reconcile.column_statistics(src.select(*columns), dst.select(*columns), exact=False, rsd=rsd)
-    return stats.select(
-        "column_name", "side", "rows", "nulls", F.col("distinct_values").alias("distinct_estimate")
+    """Exact rows and nulls, estimated distinct counts, per (column, side).
+
+    Each row is unpivoted into one (column, 64-bit value hash) item per
+    profiled column, and a single HyperLogLog++ sketch is kept per (column,
+    side) group.  The sketches are combined map-side, so a task ships one
+    sketch per group, and one aggregate buffer holds one sketch instead of
+    one per column (which makes the generated code small).  Hashing first
+    keeps distinct values distinct (64-bit collisions aside) and gives every
+    NaN the same hash.
+    """
+
+    def items(df: DataFrame, side: str) -> DataFrame:
+        cells = [
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("h"),
+            )
+            for c in columns
+        ]
+        return df.select(F.lit(side).alias("side"), F.explode(F.array(*cells)).alias("cell"))
+
+    both = items(src, "source").unionByName(items(dst, "destination"))
+    return both.groupBy(F.col("cell.column_name").alias("column_name"), "side").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("cell.h").isNull(), 1)).alias("nulls"),
+        F.approx_count_distinct("cell.h", rsd).alias("distinct_estimate"),
     )
 
 
