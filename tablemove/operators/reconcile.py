@@ -12,7 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, MapType, StructType
 
 from tablemove.functions.rows import aligned
 
@@ -192,7 +192,6 @@ def column_statistics(src: DataFrame, dst: DataFrame, exact: bool = True, rsd: f
             orderable = not isinstance(f.dataType, (ArrayType, MapType, StructType))
             exprs += [
                 F.count(F.when(c.isNull(), 1)).alias(f"{f.name}__nulls"),
-                (F.count_distinct(c) if exact else F.approx_count_distinct(c, rsd)).alias(f"{f.name}__distinct"),
                 (F.min(c).cast("string") if orderable else F.lit(None).cast("string")).alias(f"{f.name}__min"),
                 (F.max(c).cast("string") if orderable else F.lit(None).cast("string")).alias(f"{f.name}__max"),
             ]
@@ -201,16 +200,48 @@ def column_statistics(src: DataFrame, dst: DataFrame, exact: bool = True, rsd: f
             F.struct(
                 F.lit(f.name).alias("column_name"),
                 F.col(f"`{f.name}__nulls`").alias("nulls"),
-                F.col(f"`{f.name}__distinct`").alias("distinct_values"),
                 F.col(f"`{f.name}__min`").alias("min_text"),
                 F.col(f"`{f.name}__max`").alias("max_text"),
             )
             for f in df.schema.fields
         ]
+        stats = agg.select(F.col("__rows").alias("rows"), F.explode(F.array(*rows)).alias("c")).select(
+            "c.column_name", "rows", "c.nulls", "c.min_text", "c.max_text",
+        )
+        distinct = _distinct_counts(df, exact, rsd)
         outs.append(
-            agg.select(F.col("__rows").alias("rows"), F.explode(F.array(*rows)).alias("c")).select(
-                "c.column_name", F.lit(side).alias("side"), "rows", "c.nulls", "c.distinct_values",
-                "c.min_text", "c.max_text",
+            stats.join(distinct, "column_name", "left").select(
+                "column_name", F.lit(side).alias("side"), "rows", "nulls",
+                F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
+                "min_text", "max_text",
             )
         )
     return reduce(DataFrame.unionByName, outs)
+
+
+def _distinct_text(c: F.Column, t) -> F.Column:
+    """A text form in which two values are equal exactly when the values are
+    (for doubles and floats -0.0 is 0.0 and every NaN is one value)."""
+    if isinstance(t, (DoubleType, FloatType)):
+        c = F.when(c == 0, F.lit(0.0).cast(t)).otherwise(c)
+    if isinstance(t, (ArrayType, MapType, StructType)):
+        return F.to_json(c)
+    return c.cast("string")
+
+
+def _distinct_counts(df: DataFrame, exact: bool, rsd: float) -> DataFrame:
+    """Distinct non-null values per column, from one (column, value) stack.
+
+    Every row becomes one item per column; distinct items are found with a
+    single shuffle that deduplicates map-side, so a value repeated a billion
+    times moves once per task.  With ``exact=False`` one HyperLogLog++ sketch
+    per column replaces the deduplication.
+    """
+    cells = [
+        F.struct(F.lit(f.name).alias("column_name"), _distinct_text(F.col(f"`{f.name}`"), f.dataType).alias("v"))
+        for f in df.schema.fields
+    ]
+    items = df.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*").where(F.col("v").isNotNull())
+    if exact:
+        return items.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+    return items.groupBy("column_name").agg(F.approx_count_distinct("v", rsd).alias("distinct_values"))
