@@ -263,3 +263,41 @@ def reads_by_table_version_job(spark: SparkSession, root: str) -> DataFrame:
 
 def coaccess_groups_job(spark: SparkSession, root: str) -> DataFrame:
     return coaccess_groups(*_tables(spark, root, "access_log", "catalog_tables"))
+
+
+def reader_cutover_progress(access_log: DataFrame, catalog_tables: DataFrame, run_ledger: DataFrame) -> DataFrame:
+    """Weekly reads of each migrated source and of its copy, and the share moved.
+
+    The pairs are each source and the destination of its latest completed
+    table-level migration; ``cutover`` is the end of its first one.  Reads are
+    SELECT rows.  The pair list is small (one row per migrated table) and
+    joins the deduplicated access rows by name, so the log is scanned once
+    and aggregated per (pair, week) with map-side combining.
+    """
+    from tablemove.plans.ledger import latest_completed_by_source
+
+    pairs = latest_completed_by_source(run_ledger).select("source", "destination").join(
+        cutover_points(run_ledger).select("source", "cutover"), "source"
+    )
+    roles = pairs.select(F.lower("source").alias("_name"), "source", "destination", "cutover",
+                         F.lit(True).alias("_is_source")).unionByName(
+        pairs.select(F.lower("destination").alias("_name"), "source", "destination", "cutover",
+                     F.lit(False).alias("_is_source"))
+    )
+    reads = resolved_access(access_log, catalog_tables, where=F.col("action") == READ).select(
+        F.lower("full_name").alias("_name"), "event_time"
+    )
+    week = F.date_trunc("week", F.col("event_time"))
+    counted = reads.join(roles, "_name").groupBy("source", "destination", "cutover", week.alias("week")).agg(
+        F.count(F.when(F.col("_is_source"), 1)).alias("source_reads"),
+        F.count(F.when(~F.col("_is_source"), 1)).alias("copy_reads"),
+    )
+    return counted.select(
+        "source", "destination", F.to_date("week").alias("week"), "source_reads", "copy_reads",
+        (F.col("copy_reads") / (F.col("source_reads") + F.col("copy_reads"))).alias("moved_share"),
+        (F.col("week") >= F.date_trunc("week", F.col("cutover"))).alias("after_cutover"),
+    )
+
+
+def reader_cutover_progress_job(spark: SparkSession, root: str) -> DataFrame:
+    return reader_cutover_progress(*_tables(spark, root, "access_log", "catalog_tables", "run_ledger"))
