@@ -124,7 +124,7 @@ def sampled_comparison(src: DataFrame, dst: DataFrame, key: str, n: int = 1000)
     """Look up a repeatable sample of ``n`` source keys in the destination.
 
     The sample is the n keys with the smallest MD5 of their decimal text (ties
-    by key): a top-n that keeps n rows per task, then n on the driver.  Only
+    by key): a top-n that keeps n rows per task, then merges them in one task.  Only
     rows of sampled keys are shuffled afterwards; the n keys are a
     parameter-bounded broadcast.
     """

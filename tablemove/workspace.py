@@ -17,9 +17,19 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the session's shared checkpoint folder, setting one only if unset."""
+    """Return the session's shared checkpoint folder.
+
+    A local session without one gets a private temporary folder; a cluster
+    session must name a shared folder, since executors cannot reach a folder
+    on the driver's disk.
+    """
     current = spark.conf.get(_CHECKPOINT_KEY, None)
     if not current:
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError(
+                f"set {_CHECKPOINT_KEY} to a folder every executor can reach (for example on HDFS or object storage)"
+            )
         current = tempfile.mkdtemp(prefix="tablemove-")
         spark.conf.set(_CHECKPOINT_KEY, current)
     spark.sparkContext.setCheckpointDir(current)
