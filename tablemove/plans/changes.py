@@ -111,18 +111,40 @@ def version_intervals(catalog_events: DataFrame) -> DataFrame:
     The version at time t is that of the latest event at or before t (ties by
     larger event_id).  Consecutive events with the same version are merged, so
     the result has one row per version change.
+
+    A table's events are compared with their predecessor inside hour buckets,
+    so a table with a large share of the feed is spread over many tasks.  The
+    first event of a bucket is compared with the last event of the table's
+    previous non-empty bucket, found by a window over one row per bucket.
     """
-    ev = distinct_events(catalog_events).select("table_id", "event_time", "event_id", "schema_version")
-    w = Window.partitionBy("table_id").orderBy(*EVENT_ORDER)
-    changes = ev.withColumn("_prev", F.lag("schema_version").over(w)).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("schema_version"))
+    ev = distinct_events(catalog_events).select(
+        "table_id", "event_time", "event_id", "schema_version",
+        F.date_trunc("hour", "event_time").alias("_bucket"),
+    )
+    in_bucket = Window.partitionBy("table_id", "_bucket").orderBy(*EVENT_ORDER)
+    ev = ev.select(
+        "*",
+        F.lag("schema_version").over(in_bucket).alias("_prev"),
+        F.lag(F.lit(True)).over(in_bucket).isNull().alias("_first"),
+    )
+    buckets = ev.groupBy("table_id", "_bucket").agg(
+        F.max(F.struct(*EVENT_ORDER, "schema_version"))["schema_version"].alias("_last")
     )
-    w2 = Window.partitionBy("table_id").orderBy(*EVENT_ORDER)
+    by_bucket = Window.partitionBy("table_id").orderBy("_bucket")
+    before = buckets.select(
+        "table_id", "_bucket", F.lag("_last").over(by_bucket).alias("_before")
+    )
+    prev = F.when(F.col("_first"), F.col("_before")).otherwise(F.col("_prev"))
+    changes = (
+        ev.join(before, ["table_id", "_bucket"], "left")
+        .where(prev.isNull() | (prev != F.col("schema_version")))
+    )
+    w = Window.partitionBy("table_id").orderBy(*EVENT_ORDER)
     return changes.select(
         F.col("table_id").alias("iv_table_id"),
         F.col("schema_version").alias("iv_version"),
         F.col("event_time").alias("valid_from"),
-        F.lead("event_time").over(w2).alias("valid_to"),
+        F.lead("event_time").over(w).alias("valid_to"),
     )
 
 
