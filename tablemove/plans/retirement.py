@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tablemove.operators.listing import catalog_entries, resolved_access
 from tablemove.plans.ledger import SCHEMA_SYNC
 from tablemove.plans.storage import _data_memberships, _file_totals, location_overlap
-from tablemove.plans.usage import _utc_micros
+from tablemove.plans.usage import READ, _utc_micros
 from tablemove.sources import read_table
 
 #: Reads at or after this moment (UTC) count as recent.
@@ -106,3 +106,90 @@ def drop_readiness(
 
 def drop_readiness_job(spark: SparkSession, root: str) -> DataFrame:
     return drop_readiness(*[read_table(spark, root, n) for n in ("access_log", "catalog_tables", "run_ledger", "data_files")])
+
+
+def shared_storage_drop_risk(
+    access_log: DataFrame, catalog_tables: DataFrame, run_ledger: DataFrame, data_files: DataFrame
+) -> DataFrame:
+    """Copies whose files would be deleted if their managed source were dropped.
+
+    A sync as external registers the copy over the source's own folder.  When
+    the source is a managed table, dropping it deletes that folder, and with
+    it every file the copy reads.  One row per migrated source whose latest
+    completed table-level copy sits at, or under, the location of a managed
+    source, with what the copy stands to lose (its files and bytes) and who
+    reads it (distinct readers and reads of SELECT requests over the whole
+    log, and the last one).
+
+    The pair list is one row per migrated table; the per-pair location test
+    is a plain predicate on joined rows, never a join over locations.  The
+    access log is reduced to the copies' names by a semi-join before it is
+    aggregated, so only reads of at-risk copies reach the grouping shuffle.
+    """
+    last = F.max(F.struct("end_time", "attempt_id", "destination", "action", "shares_storage"))
+    pairs = (
+        run_ledger.where((F.col("status") == "completed") & (F.col("action") != SCHEMA_SYNC))
+        .groupBy("source")
+        .agg(last.alias("_l"))
+        .select(
+            "source",
+            F.col("_l.destination").alias("destination"),
+            F.col("_l.action").alias("action"),
+            F.coalesce(F.col("_l.shares_storage"), F.lit(False)).alias("ledger_shared"),
+        )
+    )
+    first = F.min(F.struct("table_id", "table_type", "loc"))
+    tables = catalog_entries(catalog_tables).groupBy(F.lower("full_name").alias("_k")).agg(first.alias("_t"))
+
+    def side(prefix: str) -> DataFrame:
+        return tables.select(
+            F.col("_k").alias(f"{prefix}_k"),
+            F.col("_t.table_id").alias(f"{prefix}_id"),
+            F.col("_t.table_type").alias(f"{prefix}_type"),
+            F.col("_t.loc").alias(f"{prefix}_loc"),
+        )
+
+    same = F.col("d_loc") == F.col("s_loc")
+    nested = F.startswith(F.col("d_loc"), F.concat(F.col("s_loc"), F.lit("/")))
+    at_risk = (
+        pairs.join(side("s"), F.lower(pairs["source"]) == F.col("s_k"))
+        .join(side("d"), F.lower(pairs["destination"]) == F.col("d_k"))
+        .where((F.col("s_type") == "MANAGED") & (F.col("d_type") != "MANAGED") & (same | nested))
+        .withColumn("relation", F.when(same, F.lit("same")).otherwise(F.lit("nested")))
+    )
+    totals = _file_totals(_data_memberships(data_files, catalog_tables)).select(
+        F.col("table_id").alias("d_id"), "files", "bytes"
+    )
+    copies = at_risk.select("d_k").distinct()
+    reads = (
+        resolved_access(access_log, catalog_tables, where=F.col("action") == READ)
+        .select(F.lower("full_name").alias("d_k"), "reader", "event_time")
+        .join(copies, "d_k", "left_semi")
+        .groupBy("d_k")
+        .agg(
+            F.count_distinct("reader").alias("copy_readers"),
+            F.count(F.lit(1)).alias("copy_reads"),
+            F.max("event_time").alias("last_copy_read"),
+        )
+    )
+    j = at_risk.join(totals, "d_id", "left").join(reads, "d_k", "left")
+    return j.select(
+        "source",
+        "destination",
+        "action",
+        "ledger_shared",
+        F.col("s_loc").alias("source_location"),
+        F.col("d_loc").alias("copy_location"),
+        "relation",
+        F.coalesce("files", F.lit(0)).cast("bigint").alias("copy_files"),
+        F.coalesce("bytes", F.lit(0)).cast("bigint").alias("copy_bytes"),
+        F.coalesce("copy_readers", F.lit(0)).cast("bigint").alias("copy_readers"),
+        F.coalesce("copy_reads", F.lit(0)).cast("bigint").alias("copy_reads"),
+        "last_copy_read",
+    )
+
+
+def shared_storage_drop_risk_job(spark: SparkSession, root: str) -> DataFrame:
+    return shared_storage_drop_risk(
+        *[read_table(spark, root, n) for n in ("access_log", "catalog_tables", "run_ledger", "data_files")]
+    )
