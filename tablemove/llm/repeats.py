@@ -94,7 +94,7 @@ def _suffixes(size: int):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, text, spans in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+            for place, text, spans in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 first, last, _, edge = (c.to_numpy(zero_copy_only=False) for c in spans.values.flatten())
                 if not edge.any():
                     continue
@@ -102,8 +102,8 @@ def _suffixes(size: int):
                 data = text.as_buffer()
                 one, two = (Substrings(data, lane).of(at, at + size) for lane in (0, 1))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in (one.view(np.int64), (two >> np.uint64(33)).astype(np.int32), np.full(len(at), key), at.astype(np.int32))],
-                    ["one", "two", "text_key", "at"],
+                    [pa.array(c) for c in (one.view(np.int64), (two >> np.uint64(33)).astype(np.int32), np.full(len(at), place), at.astype(np.int32))],
+                    ["one", "two", "place", "at"],
                 )
 
     return run
@@ -118,10 +118,10 @@ def _ranges(first: np.ndarray, last: np.ndarray) -> np.ndarray:
 
 
 def _repeated_suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for (one, two, key, at), rows in sorted_rows(batches):
+    for (one, two, place, at), rows in sorted_rows(batches):
         before, after = same_as_neighbours(rows, one, two)
         keep = before | after
-        yield pa.RecordBatch.from_arrays([pa.array(key[rows][keep]), pa.array(at[rows][keep])], ["text_key", "at"])
+        yield pa.RecordBatch.from_arrays([pa.array(place[rows][keep]), pa.array(at[rows][keep])], ["place", "at"])
 
 
 def _cut(size: int):
@@ -171,7 +171,7 @@ def repeated_passages(docs: DataFrame, text_col: str = "text", size: int = 400)
     if size < 4 * _GRAM:
         raise ValueError(f"size must be {4 * _GRAM} bytes or more")
     shared_dir(docs.sparkSession)
-    reach = size // 2
+    reach = size * 2 // 5
     texts = docs.select(text_key(text_col).alias("text_key"), F.col(text_col).cast("binary").alias("text"))
     parsed = texts.mapInArrow(_parse(size, reach), "after long, whole long, text_key long, first int, last int")
     spans = (
@@ -179,14 +179,14 @@ def repeated_passages(docs: DataFrame, text_col: str = "text", size: int = 400)
         .mapInArrow(_classify, "text_key long, first int, last int, repeated boolean, edge boolean")
         .groupBy("text_key").agg(F.collect_set(F.struct("first", "last", "repeated", "edge")).alias("spans"))
     )
-    marked = texts.dropDuplicates(["text_key"]).join(spans, "text_key").checkpoint()
+    marked = texts.dropDuplicates(["text_key"]).join(spans, "text_key").withColumn("place", F.monotonically_increasing_id()).checkpoint()
     single = (
-        marked.mapInArrow(_suffixes(size), "one long, two int, text_key long, at int")
+        marked.select("place", "text", "spans").mapInArrow(_suffixes(size), "one long, two int, place long, at int")
         .repartition("one").sortWithinPartitions("one", "two")
-        .mapInArrow(_repeated_suffixes, "text_key long, at int")
-        .groupBy("text_key").agg(F.collect_set("at").alias("single"))
+        .mapInArrow(_repeated_suffixes, "place long, at int")
+        .groupBy("place").agg(F.collect_set("at").alias("single"))
     )
-    return marked.join(single, "text_key", "left").mapInArrow(
+    return marked.join(single, "place", "left").select("text_key", "text", "spans", "single").mapInArrow(
         _cut(size), "text_key long, removed array<struct<start: long, end: long>>, kept_text string, kept_sha256 string"
     )
 
