@@ -7,9 +7,14 @@ add up to more than H, counted with one extra each, then some segment differs
 by no more than its allowance (the pigeonhole principle). A segment with
 allowance 0 is indexed by the set's n-grams in it, one with allowance 1 also by
 each way to leave out one of them. How many segments of either kind a band of
-set sizes gets is chosen by the number of index rows that it costs. Sets that
-share an index row are candidates, and every candidate pair that could still
-join two components is verified on the n-grams themselves.
+set sizes gets is chosen by the number of index rows that it costs.
+
+Every layout has a few segments more than the pigeonhole needs, so similar sets
+share that many index rows more than one. A set may therefore ignore as many
+rows that are crowded, as those made of a common phrase are; a set with more
+crowded rows, such as one of a thousand near copies, keeps them all. Sets that
+still share a row are candidates, and every candidate pair that could join two
+components is verified on the n-grams themselves.
 """
 
 from __future__ import annotations
@@ -28,7 +33,7 @@ from pyspark.sql import functions as F
 
 from tablemove.llm.components import components
 from tablemove.llm.fingerprints import Substrings, mix
-from tablemove.llm.neighbours import sorted_rows
+from tablemove.llm.neighbours import same_as_neighbours, sorted_rows
 from tablemove.llm.repeats import text_key
 from tablemove.sources import read_table
 from tablemove.workspace import shared_dir
@@ -38,6 +43,13 @@ _LOWER[65:91] += 32
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _ORDER = np.uint64(0xD6E8FEB86659FD93)
 
+#: An index row with more texts than this is crowded.
+_CROWD = 8
+#: What an index row of two n-grams or fewer costs, in rows.
+_THIN = 4
+#: The low bits of an index row name its size band; the last value marks rows that are never ignored.
+_BAND = np.uint64(63)
+
 #: N-grams that one task compares with each other at most, give or take a set.
 _TILE = 1_000_000
 
@@ -78,7 +90,7 @@ class Similarity:
 @dataclass(frozen=True)
 class Layout:
     """The segments of a size band; the first ``loose`` ones have allowance 1, and
-    ``spare`` is how many others may be empty in a set without weakening the pigeonhole."""
+    ``spare`` is how many others a set may leave out without weakening the pigeonhole."""
 
     low: int
     segments: int
@@ -93,29 +105,34 @@ def layouts(similarity: Similarity, longest: int) -> list[Layout]:
     while low <= longest:
         top = max(low, low * 3 // 2 - 1)
         need = similarity.distance(top, similarity.partner(top)) + 1
-        found.append(min((_layout(low, need, loose) for loose in range(min(need, 8) // 2 + 1)), key=lambda x: x[0])[1])
+        found.append(min((_layout(low, need, loose) for loose in (0, (need + 1) // 2)), key=lambda x: x[0])[1])
         low = top + 1
     return found
 
 
 def _layout(low: int, need: int, loose: int) -> tuple[float, Layout]:
-    """Index rows of a set of ``low`` n-grams, and the layout."""
+    """The cost of a layout for a set of ``low`` n-grams, and the layout.
+
+    Index rows cost one each, and those of two n-grams or fewer more, since unrelated sets share them.
+    """
     strict, spare = max(0, need - 2 * loose), 0
     if need > 1 and strict:
         for _ in range(4):  # more segments are empty more often
-            empty = (strict + spare) * math.exp(-low / (strict + spare + loose))
-            spare = math.ceil(empty + 4 * math.sqrt(empty))
+            empty = (strict + spare) * math.exp(-low / (strict + spare))
+            spare = 1 + math.ceil(empty + 3 * math.sqrt(empty))
     segments = strict + spare + loose
-    return segments + loose * low / segments, Layout(low, segments, loose, spare)
+    filling = low / segments
+    thin = segments * math.exp(-filling) * (1 + filling + filling**2 / 2) if need > 1 else 0
+    return segments + low * (loose > 0) + _THIN * thin, Layout(low, segments, loose, spare)
 
 
-def index_rows(grams: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """Fingerprints under which a set is indexed; similar sets share one or more."""
+def index_rows(grams: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """Fingerprints under which a set is indexed, and (band, how many crowded rows of the band it may ignore)."""
     size = len(grams)
     bands = layouts(similarity, 1 << max(10, size.bit_length()))
     band = bisect_right(bands, size, key=lambda x: x.low) - 1
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams + _ORDER))])
-    rows = []
+    rows, room = [], []
     while band >= 0:
         layout = bands[band]
         walls = (np.arange(1, layout.segments) * (2.0**64 / layout.segments)).astype(np.uint64)
@@ -123,17 +140,21 @@ def index_rows(grams: np.ndarray, similarity: Similarity) -> np.ndarray:
         salt = mix(np.arange(layout.segments, dtype=np.uint64) + np.uint64(layout.low << 32))
         held = sums[cuts[1:]] - sums[cuts[:-1]]
         filled = cuts[1:] > cuts[:-1]
-        if (~filled[layout.loose:]).sum() > layout.spare:
-            rows.append(mix(np.array([layout.low], np.uint64)))  # too few n-grams in too many segments: such sets are compared with each other
+        left = layout.spare - int((~filled[layout.loose:]).sum())
+        room.append((band, left))
+        if left < 0:  # n-grams in too few segments: such sets are compared with each other
+            rows.append(mix(np.array([layout.low], np.uint64)) | _BAND)
+        named = (mix(held + salt) & ~_BAND) | np.uint64(band)
+        named[: layout.loose] |= _BAND
         filled[: layout.loose] = True
-        rows.append(mix(held + salt)[filled])
+        rows.append(named[filled])
         if layout.loose:
             inner = np.repeat(np.arange(layout.loose), np.diff(cuts[: layout.loose + 1]))
-            rows.append(mix(held[inner] - mix(grams[: len(inner)] + _ORDER) + salt[inner]))
+            rows.append(mix(held[inner] - mix(grams[: len(inner)] + _ORDER) + salt[inner]) | _BAND)
         band -= 1
         if band < 0 or size > similarity.partner(bands[band + 1].low - 1):
             break
-    return np.unique(np.concatenate(rows))
+    return np.unique(np.concatenate(rows)), room
 
 
 def _index(n: int, similarity: Similarity):
@@ -142,25 +163,50 @@ def _index(n: int, similarity: Similarity):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            sizes, rows = [], []
+            sizes, rows, rooms = [], [], []
             for key, text in zip(batch.column("text_key").to_pylist(), batch.column("text")):
                 grams = ngram_set(text.as_buffer(), n)
                 sizes.append(len(grams))
-                rows.append(index_rows(grams, similarity).view(np.int64) if len(grams) and key not in seen else np.empty(0, np.int64))
+                found, room = index_rows(grams, similarity) if len(grams) and key not in seen else (np.empty(0, np.uint64), [])
+                rows.append(found.view(np.int64))
+                rooms.append([{"band": band, "room": left} for band, left in room])
                 seen.add(key)
             ends = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
             indexed = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *rows])))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()), indexed], ["doc_id", "text_key", "n_grams", "indexed"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()), indexed, pa.array(rooms, _ROOMS)],
+                ["doc_id", "text_key", "n_grams", "indexed", "rooms"],
+            )
 
     return run
 
 
+_ROOMS = pa.list_(pa.struct([("band", pa.int32()), ("room", pa.int32())]))
+
+
 def _meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chain the different texts that share an index row."""
+    """Keep the index rows that another text, or another copy of the text, has too."""
     for (row, key), rows in sorted_rows(batches):
-        same = np.concatenate([[False], (row[1:] == row[:-1]) & (key[1:] != key[:-1])])
-        at = np.flatnonzero(same[rows]) + rows.start
-        yield pa.RecordBatch.from_arrays([pa.array(key[at]), pa.array(key[at - 1])], ["a", "b"])
+        before, after = same_as_neighbours(rows, row)
+        keep = before | after
+        yield pa.RecordBatch.from_arrays([pa.array(row[rows][keep]), pa.array(key[rows][keep])], ["row", "text_key"])
+
+
+def _candidates(indexed: DataFrame) -> DataFrame:
+    """Links between texts that share an index row which one of them may not ignore."""
+    shared = (
+        indexed.select(F.explode("indexed").alias("row"), "text_key")
+        .repartition("row").sortWithinPartitions("row")
+        .mapInArrow(_meet, "row long, text_key long").distinct().checkpoint()
+    )
+    band = F.col("row").bitwiseAND(F.lit(int(_BAND))).cast("int")
+    crowded = shared.where(band != int(_BAND)).groupBy("row").count().where(F.col("count") > _CROWD).select("row", F.lit(True).alias("crowded"))
+    marked = shared.join(crowded, "row", "left").withColumn("band", F.when(F.col("crowded"), band))
+    rooms = indexed.select("text_key", F.inline("rooms")).distinct()
+    ignored = marked.where("crowded").groupBy("text_key", "band").count().join(rooms, ["text_key", "band"]).where("count <= room")
+    kept = marked.join(ignored.select("text_key", "band"), ["text_key", "band"], "left_anti").select("row", "text_key")
+    first = kept.groupBy("row").agg(F.min("text_key").alias("first"))
+    return kept.join(first, "row").where("text_key <> first").select("text_key", "first").distinct()
 
 
 def _verify(n: int, similarity: Similarity):
@@ -211,13 +257,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     similarity = Similarity(percent)
     texts = docs.select(F.col(id_col).alias("doc_id"), text_key(text_col).alias("text_key"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    indexed = texts.mapInArrow(_index(n, similarity), f"doc_id {id_type}, text_key long, n_grams long, indexed array<long>").checkpoint()
-    met = (
-        indexed.select(F.explode("indexed").alias("row"), "text_key")
-        .repartition("row").sortWithinPartitions("row", "text_key")
-        .mapInArrow(_meet, "a long, b long")
-    )
-    groups = components(met).withColumnRenamed("component", "candidates")
+    indexed = texts.mapInArrow(_index(n, similarity), f"doc_id {id_type}, text_key long, n_grams long, indexed array<long>, rooms array<struct<band: int, room: int>>").checkpoint()
+    groups = components(_candidates(indexed)).withColumnRenamed("component", "candidates")
     sizes = indexed.select("text_key", "n_grams").distinct()
     members = groups.join(sizes, groups["node"] == sizes["text_key"]).select("text_key", "candidates", "n_grams")
     tiles = members.groupBy("candidates").agg(F.ceil(F.sum(F.col("n_grams") + 100) / _TILE).cast("int").alias("parts"))

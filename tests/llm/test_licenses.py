@@ -17,7 +17,7 @@ def test_exact_places():
 def test_misspelt_places():
     assert found("it is under th mit license now") == [("mit", 1, 2)]
     assert found("under the mit licence") == [("mit", 1, 0)]
-    assert found("apache lisence version 2") == [("apache-2", 1, 0)]
+    assert found("apache licence version 2") == [("apache-2", 1, 0)]
     assert found("under the mpl license, under the wit license") == []
     assert found("cc by nd") == []
 

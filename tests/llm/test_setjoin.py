@@ -58,7 +58,10 @@ def test_similar_sets_share_an_index_row():
                 out = rng.integers(0, most + 1)
                 b = np.unique(np.concatenate([a[rng.permutation(size)[out:]], rng.integers(0, 2**64, most - out, dtype=np.uint64)]))
                 if len(b) and similarity.holds(len(np.intersect1d(a, b)), len(a), len(b)):
-                    assert len(np.intersect1d(index_rows(a, similarity), index_rows(b, similarity)))
+                    (rows_a, room), (rows_b, _) = index_rows(a, similarity), index_rows(b, similarity)
+                    shared = np.intersect1d(rows_a, rows_b)
+                    sure = (shared & np.uint64(63)) == 63
+                    assert sure.any() or any((shared & np.uint64(63) == band).sum() > left for band, left in room)
 
 
 def test_keeps_one_of_each_group(spark):
