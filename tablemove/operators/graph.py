@@ -24,7 +24,7 @@ def _cut(df: DataFrame, rnd: int) -> DataFrame:
     return df
 
 
-def reachability(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def reachability(edges: DataFrame) -> DataFrame:
     """All (start, node, depth) reachable by one or more edges, shortest depth.
 
     ``edges`` has columns ``src`` and ``dst``.  Breadth-first: round d extends
@@ -35,7 +35,7 @@ def reachability(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     frontier = edges.select(F.col("src").alias("start"), F.col("dst").alias("node"), F.lit(1).alias("depth"))
     seen = frontier
     depth = 1
-    while depth < max_rounds:
+    while True:
         step = (
             frontier.join(edges, frontier["node"] == edges["src"])
             .select("start", F.col("dst").alias("node"))
@@ -52,7 +52,7 @@ def reachability(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     return seen
 
 
-def dag_levels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def dag_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Longest-path level of each node; null for nodes on or behind a cycle.
 
     ``nodes`` has ``node``; ``edges`` has ``src`` (the dependent) and ``dst``
@@ -65,7 +65,7 @@ def dag_levels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) ->
     need = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n_deps"))
     level = nodes.join(need, nodes["node"] == need["src"], "left_anti").select("node", F.lit(0).alias("level"))
     rnd = 0
-    while rnd < max_rounds:
+    while True:
         rnd += 1
         known = level.select(F.col("node").alias("dst"), F.col("level").alias("dl"))
         ready = (
@@ -84,7 +84,7 @@ def dag_levels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) ->
     return nodes.join(level, "node", "left").select("node", F.col("level").cast("int").alias("level"))
 
 
-def connected_components(edges: DataFrame, node_col: str, via_col: str, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame, node_col: str, via_col: str) -> DataFrame:
     """Connected groups of ``node_col`` values linked through shared ``via_col`` values.
 
     Min-label propagation over the bipartite (node, via) graph: each via takes
@@ -96,7 +96,7 @@ def connected_components(edges: DataFrame, node_col: str, via_col: str, max_roun
     e = _cut(edges.select(F.col(node_col).alias("node"), F.col(via_col).alias("via")).distinct(), 0)
     labels = e.select("node").distinct().withColumn("label", F.col("node"))
     rnd = 0
-    while rnd < max_rounds:
+    while True:
         rnd += 1
         via_label = e.join(labels, "node").groupBy("via").agg(F.min("label").alias("vl"))
         new = (

@@ -93,13 +93,13 @@ def _now() -> dt.datetime:
 
 
 def error_text(exc: BaseException) -> str:
-    """First meaningful line of an error, without the Python-to-JVM wrapper."""
+    """The whole text of an error, without the Python-to-JVM wrapper."""
     lines = [ln.strip().lstrip(":").strip() for ln in str(exc).splitlines() if ln.strip()]
     lines = [ln for ln in lines if not ln.startswith("An error occurred while calling")]
-    text = lines[0] if lines else type(exc).__name__
+    text = "\n".join(lines) or type(exc).__name__
     if isinstance(exc, MigrationError):
         text = f"MigrationError: {text}"
-    return text[:2000]
+    return text
 
 
 def run_step(entry: LedgerEntry, step) -> LedgerEntry:
@@ -209,6 +209,16 @@ def set_schema_owner(spark: SparkSession, schema: str, owner: str) -> None:
     )
 
 
+def own_comment(info: TableInfo) -> str | None:
+    """The comment a table had before it was marked deprecated, which is the one its copies get."""
+    return info.properties.get(PREVIOUS_COMMENT_KEY) if DEPRECATED_BY_KEY in info.properties else info.comment
+
+
+def _shares_files(info: TableInfo, source: TableInfo) -> bool:
+    """Whether a table is a registration of the source's files rather than a copy with files of its own."""
+    return not info.is_managed and bool(info.location) and info.location.rstrip("/") == (source.location or "").rstrip("/")
+
+
 # --------------------------------------------------------------------- sync
 def sync_table(
     spark: SparkSession,
@@ -225,9 +235,10 @@ def sync_table(
     storage are registered; no data file is written.  A managed source needs
     ``as_external`` and then shares its storage with the destination (dropping
     the source would empty the copy, so the ledger flags ``shares_storage``).
-    Syncing onto a destination that was synced from the same source refreshes
-    it; a destination from anything else is refused unless ``replace``, in
-    which case the new registration is staged and swapped in.
+    Syncing onto a destination that already registers the same files refreshes
+    it; any other destination, a clone of the same source too, is refused
+    unless ``replace``, in which case the new registration is staged and
+    swapped in.
     """
     action = "SYNC_TABLE_AS_EXTERNAL" if as_external else "SYNC_TABLE"
     entry = LedgerEntry(action, source, destination)
@@ -243,7 +254,8 @@ def sync_table(
         _check_target(spark, source, destination)
         props = {SOURCE_KEY: source, OWNER_KEY: owner}
         exists = table_exists(spark, destination)
-        if exists and describe(spark, destination).properties.get(SOURCE_KEY) == source:
+        current = describe(spark, destination) if exists else None
+        if current and current.properties.get(SOURCE_KEY) == source and _shares_files(current, info):
             resync_table(spark, destination, source)
             set_owner(spark, destination, owner)
             e.warning = "destination existed; refreshed"
@@ -253,7 +265,7 @@ def sync_table(
             target = _staging_name(destination, "stage") if exists else destination
             _create_table(
                 spark, target, info, info.provider or "parquet",
-                location=info.location, properties=props, comment=info.comment, options=info.options,
+                location=info.location, properties=props, comment=own_comment(info), options=info.options,
             )
             repair_partitions(spark, target, info)
             if exists:
@@ -351,13 +363,17 @@ def swap_in(spark: SparkSession, staged: str, target: str, expected_rows: int |
     target_leaf = leaf_of(target)
     if not table_exists(spark, target):
         moved = _rename(spark, staged, target_leaf)
-        repair_partitions(spark, moved)
-        _verify_count(spark, moved, expected_rows)
+        try:
+            repair_partitions(spark, moved)
+            _verify_count(spark, moved, expected_rows)
+        except Exception:
+            spark.sql("DROP TABLE IDENTIFIER(:t)", args={"t": moved})
+            raise
         return
     backup_leaf = leaf_of(_staging_name(target, "backup"))
     backup = _rename(spark, target, backup_leaf)
-    repair_partitions(spark, backup)
     try:
+        repair_partitions(spark, backup)
         moved = _rename(spark, staged, target_leaf)
         repair_partitions(spark, moved)
         _verify_count(spark, moved, expected_rows)
@@ -409,10 +425,7 @@ def deep_clone(
         props = {k: v for k, v in info.properties.items() if not k.startswith("migration.")}
         props[OWNER_KEY] = owner
         props[SOURCE_KEY] = source
-        if PREVIOUS_COMMENT_KEY in info.properties:
-            comment = info.properties[PREVIOUS_COMMENT_KEY]
-        else:
-            comment = info.comment
+        comment = own_comment(info)
         options = dict(info.options)
         options.update(TEXT_FORMAT_OPTIONS.get(fmt, {}))
         staged = _staging_name(destination, "stage")
@@ -463,7 +476,7 @@ def convert_format(
             props[OWNER_KEY] = owner
         options = dict(TEXT_FORMAT_OPTIONS.get(fmt, {}))
         staged = _staging_name(destination, "stage")
-        _create_table(spark, staged, info, fmt, location=None, properties=props, comment=info.comment,
+        _create_table(spark, staged, info, fmt, location=None, properties=props, comment=own_comment(info),
                       options=options)
         try:
             obs = Observation("convert")

@@ -60,14 +60,14 @@ def compare_metadata(catalog_tables: DataFrame, table_columns: DataFrame) -> Dat
         F.col("s_type").alias("source_value"), F.col("d_type").alias("destination_value"),
     )
     sp = pairs.join(_properties(catalog_tables, "s_id"), "s_id").select(
-        "destination", "source", "key", F.col("value").alias("s_value"))
+        "destination", "source", "key", F.col("value").alias("s_value"), F.lit(True).alias("in_source"))
     dp = pairs.join(_properties(catalog_tables, "d_id"), "d_id").select(
-        "destination", "source", "key", F.col("value").alias("d_value"))
+        "destination", "source", "key", F.col("value").alias("d_value"), F.lit(True).alias("in_copy"))
     props = sp.join(dp, ["destination", "source", "key"], "full")
-    s_has, d_has = F.col("s_value").isNotNull(), F.col("d_value").isNotNull()
-    prop_rows = props.where(~(s_has & d_has) | (F.col("s_value") != F.col("d_value"))).select(
+    both = F.col("in_source").isNotNull() & F.col("in_copy").isNotNull()
+    prop_rows = props.where(~both | ~F.equal_null("s_value", "d_value")).select(
         "destination", "source", F.lit("property").alias("section"), F.col("key").alias("item"),
-        F.when(s_has & d_has, F.lit("value")).otherwise(F.lit("presence")).alias("attribute"),
+        F.when(both, F.lit("value")).otherwise(F.lit("presence")).alias("attribute"),
         F.col("s_value").alias("source_value"), F.col("d_value").alias("destination_value"),
     )
     return col_rows.unionByName(prop_rows)

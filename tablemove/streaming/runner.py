@@ -9,18 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tablemove.sources import DDL
 
 
-def file_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Stream the Parquet files of ``table`` that arrive in ``folder``.
 
-    Files named ``<table>.parquet`` or ``<table>-*.parquet`` are picked up in
-    arrival order, ``max_files_per_trigger`` per micro-batch, with the table's
-    declared schema.
+    The table may be one file, files such as ``<table>-001.parquet`` that are
+    delivered one by one, or folders of part files with such names. Files are
+    picked up in arrival order, ``max_files_per_trigger`` per micro-batch, with
+    the table's declared schema.
     """
     return (
         spark.readStream.schema(DDL[table])
-        .option("pathGlobFilter", f"{table}*.parquet")
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{table}*.parquet")
     )
 
 

@@ -72,3 +72,11 @@ def test_catalog_state_does_not_depend_on_arrival_order(spark):
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, expected.collect()))
     (row,) = streamed.collect()
     assert (row.table_id, row.schema_version, row.partitions, row.last_event_type) == (7, 2, 2, "ADD_PARTITION")
+
+
+def test_table_stored_as_a_folder_of_part_files(spark):
+    area = new_area(spark, "folder-test")
+    rows = [_access(i) for i in range(20)]
+    spark.createDataFrame(rows, DDL["access_log"]).repartition(4).write.parquet(f"{area}/inbox/access_log.parquet")
+    found = jobs.access_dedupe(spark, f"{area}/inbox", f"{area}/out")
+    assert sorted(r.request_id for r in found.collect()) == list(range(20))

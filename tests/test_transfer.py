@@ -147,3 +147,39 @@ def test_compaction_keeps_rows_and_reduces_files(spark, area, max_file_bytes):
     after = spark.table(name).inputFiles()
     assert len(after) == 3 < len(before)
     assert reconcile.row_difference(spark.createDataFrame(ROWS * 20, SCHEMA), spark.table(name)).count() == 0
+
+
+def test_the_later_of_a_clone_and_a_sync_wins(spark, area):
+    src_schema, dst_schema = _schema(spark, area, "src"), _schema(spark, area, "dst")
+    source, _ = _external(spark, area, src_schema)
+    copy = f"{dst_schema}.logs"
+    transfer.deprecate(spark, source, "elsewhere", "Deprecated - moved to elsewhere")
+    assert transfer.deep_clone(spark, source, copy, "team").status == "completed"
+    spark.createDataFrame(ROWS[:2], SCHEMA).write.insertInto(source)
+    entry = transfer.sync_table(spark, source, copy, "team", replace=True)
+    assert (entry.status, entry.error) == ("completed", None)
+    assert not describe(spark, copy).is_managed and not (describe(spark, copy).comment or "").startswith("Deprecated")
+    assert spark.table(copy).count() == spark.table(source).count() == len(ROWS) + 2
+    assert transfer.sync_table(spark, source, copy, "team").warning == "destination existed; refreshed"
+    assert transfer.deep_clone(spark, source, copy, "team").status == "completed"
+    assert describe(spark, copy).is_managed
+    assert transfer.sync_table(spark, source, copy, "team").status == "failed"
+
+
+@pytest.mark.parametrize("step", [1, 2])
+def test_a_failed_replacement_leaves_the_old_table(spark, area, monkeypatch, step):
+    schema = _schema(spark, area, "swap")
+    old = _managed(spark, schema)
+    spark.sql(f"CREATE TABLE {schema}.staged USING parquet AS SELECT 1 AS x")
+    repair, calls = transfer.repair_partitions, []
+
+    def failing(*args, **kwargs):
+        calls.append(args)
+        if len(calls) == step:
+            raise RuntimeError("made-up failure")
+        return repair(*args, **kwargs)
+
+    monkeypatch.setattr(transfer, "repair_partitions", failing)
+    with pytest.raises(RuntimeError):
+        transfer.swap_in(spark, f"{schema}.staged", old, None)
+    assert spark.table(old).count() == len(ROWS)
