@@ -7,8 +7,9 @@ estimate is exact, so segmentations come out best first and no path is
 followed in vain (A* search).
 
 No piece goes on from a letter to a white space or over a line end, so a text
-is a row of independent words. Words are solved one by one and remembered, and
-the N best of a text follow from the N best of its words.
+is a row of independent words. The forward pass also tells how much each word
+would lose by its second-best way. The N best of a text can differ only in the
+words that lose least, so the search is run for these.
 """
 
 from __future__ import annotations
@@ -44,6 +45,8 @@ class Vocabulary:
         self.ids = {piece: i for i, piece in enumerate(self.pieces) if usable(i)}
         self.begun = {piece[:i] for piece in self.ids for i in range(1, len(piece) + 1)}
         self.unknown = min(self.scores[i] for i in self.ids.values() if self.scores[i] > -1e8) - 10.0
+        #: Every piece with its score and id, and every beginning of a piece.
+        self.table = dict.fromkeys(self.begun) | {piece: (self.scores[i], i) for piece, i in self.ids.items()}
 
     @classmethod
     def read(cls, model_file: str) -> Vocabulary:
@@ -55,6 +58,41 @@ class Vocabulary:
             raise ValueError("the model has pieces that run over the end of a word")
         return cls(pieces, [model.get_score(i) for i in range(len(model))], model.piece_to_id("<0x00>"))
 
+    def first(self, word: str) -> tuple[float, tuple[int, ...], float]:
+        """The best segmentation's score and ids, and how much worse the second best scores."""
+        find, size = self.table.get, len(word)
+        top, second = [0.0] + [-np.inf] * size, [-np.inf] * (size + 1)
+        back: list[tuple[int, int]] = [(0, 0)] * (size + 1)
+        for start in range(size):
+            base, other = top[start], second[start]
+            for end in range(start + 1, size + 1):
+                step = find(word[start:end], 0)
+                if step:
+                    score, piece = step
+                elif end == start + 1:
+                    score, piece = self.unknown, -1
+                elif step is None:
+                    continue
+                else:
+                    break
+                total = base + score
+                if total > top[end]:
+                    second[end] = max(top[end], other + score)
+                    top[end] = total
+                    back[end] = (start, piece)
+                elif total > second[end]:
+                    second[end] = total
+        ids: list[int] = []
+        end = size
+        while end:
+            start, piece = back[end]
+            if piece >= 0:
+                ids.append(piece)
+            else:
+                ids += [self.bytes_at + b for b in reversed(word[start].encode("utf-8", "replace"))]
+            end = start
+        return top[size], tuple(reversed(ids)), top[size] - second[size]
+
     def best(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The word's ``n`` best segmentations as (score, ids), best first. Characters without a piece become bytes."""
         ids, scores, begun, size = self.ids, self.scores, self.begun, len(word)
@@ -141,9 +179,9 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id"
         known = shared.value
 
         @lru_cache(maxsize=200_000)
-        def solve(word: str):
-            found = known.best(word, n)
-            return found, np.array(found[0][1], np.int32).tobytes(), found[0][0], min((found[0][0] - c[0] for c in found[1:2]), default=np.inf)
+        def solve(word: str) -> tuple[bytes, float, float]:
+            score, ids, loss = known.first(word)
+            return np.array(ids, np.int32).tobytes(), score, loss
 
         for batch in batches:
             ids, scores, others = [], [], []
@@ -152,13 +190,19 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id"
                 if text is None:
                     ids.append(None), scores.append(None), others.append(None)
                     continue
-                words = [solve(word) for word in _WORDS.findall(" " + text)] if text else []
-                ids.append(b"".join([w[1] for w in words]))
-                scores.append(total := sum([w[2] for w in words]))
-                near = heapq.nsmallest(n - 1, range(len(words)), key=[w[3] for w in words].__getitem__)
+                words = _WORDS.findall(" " + text) if text else []
+                solved = list(map(solve, words))
+                ids.append(b"".join([w[0] for w in solved]))
+                scores.append(total := sum([w[1] for w in solved]))
+                # The n best of the text differ only in the words that lose least by a change.
+                near = heapq.nsmallest(n - 1, range(len(words)), key=[w[2] for w in solved].__getitem__)
+                choices = [known.best(words[i], n) for i in near]
                 others.append([
-                    {"score": total - loss, "changes": [_change(words, near[w], choice) for w, choice in chosen]}
-                    for loss, chosen in n_best([words[i][0] for i in near], n)[1:]
+                    {"score": total - loss, "changes": [
+                        {"position": sum(len(w[0]) for w in solved[: near[i]]) // 4, "ids": np.frombuffer(solved[near[i]][0], np.int32), "instead": choices[i][choice][1]}
+                        for i, choice in chosen
+                    ]}
+                    for loss, chosen in n_best(choices, n)[1:]
                 ])
             ends = np.cumsum([0] + [len(x or b"") // 4 for x in ids]).astype(np.int32)
             listed = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(x or b"" for x in ids), np.int32)), mask=pa.array([x is None for x in ids]))
@@ -168,11 +212,6 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id"
     return texts.mapInArrow(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, ids array<int>, score double, others array<struct<score: double, changes: {_CHANGE}>>")
 
 
-def _change(words: list, word: int, choice: int) -> dict:
-    found = words[word][0]
-    return {"position": sum(len(w[1]) for w in words[:word]) // 4, "ids": found[0][1], "instead": found[choice][1]}
-
-
 def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids") -> DataFrame:
     """Add ``decoded``, the text that the ids spell; null for null ids."""
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)

@@ -26,6 +26,8 @@ def test_n_best_equals_all_ways():
     for word in (" abab", "a", "  abba", " aaabab"):
         ways = sorted(all_ways(vocabulary, word), reverse=True)
         found = vocabulary.best(word, 5)
+        score, ids, loss = vocabulary.first(word)
+        assert (score, ids) in ways and score == ways[0][0] and loss == (score - ways[1][0] if len(ways) > 1 else float("inf"))
         assert [s for s, _ in found] == [s for s, _ in ways[:5]] and {w for _, w in found} <= {w for _, w in ways}
 
 
