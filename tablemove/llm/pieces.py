@@ -17,6 +17,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -93,6 +94,17 @@ class Vocabulary:
             end = start
         return top[size], tuple(reversed(ids)), top[size] - second[size]
 
+    @lru_cache(maxsize=1)
+    def remembered(self):
+        """``first`` with ids as packed 32-bit integers. A worker process keeps the answers from task to task."""
+
+        @lru_cache(maxsize=400_000)
+        def solve(word: str) -> tuple[bytes, float, float]:
+            score, ids, loss = self.first(word)
+            return array("i", ids).tobytes(), score, loss
+
+        return solve
+
     def best(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The word's ``n`` best segmentations as (score, ids), best first. Characters without a piece become bytes."""
         ids, scores, begun, size = self.ids, self.scores, self.begun, len(word)
@@ -177,12 +189,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id"
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-
-        @lru_cache(maxsize=200_000)
-        def solve(word: str) -> tuple[bytes, float, float]:
-            score, ids, loss = known.first(word)
-            return np.array(ids, np.int32).tobytes(), score, loss
-
+        solve = known.remembered()
         for batch in batches:
             ids, scores, others = [], [], []
             for text in batch.column(1):
