@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from tablemove.llm.fingerprints import Substrings, mix
 from tablemove.llm.neighbours import same_as_neighbours, sorted_rows
 from tablemove.sources import read_table
-from tablemove.workspace import shared_dir
+from tablemove.workspace import new_area
 
 _GRAM = 16
 _LOW = np.uint64(0xFFFFFFFF)
@@ -170,7 +170,6 @@ def repeated_passages(docs: DataFrame, text_col: str = "text", size: int = 400)
     """
     if size < 4 * _GRAM:
         raise ValueError(f"size must be {4 * _GRAM} bytes or more")
-    shared_dir(docs.sparkSession)
     reach = size * 2 // 5
     texts = docs.select(text_key(text_col).alias("text_key"), F.col(text_col).cast("binary").alias("text"))
     parsed = texts.mapInArrow(_parse(size, reach), "after long, whole long, text_key long, first int, last int")
@@ -179,7 +178,10 @@ def repeated_passages(docs: DataFrame, text_col: str = "text", size: int = 400)
         .mapInArrow(_classify, "text_key long, first int, last int, repeated boolean, edge boolean")
         .groupBy("text_key").agg(F.collect_set(F.struct("first", "last", "repeated", "edge")).alias("spans"))
     )
-    marked = texts.dropDuplicates(["text_key"]).join(spans, "text_key").withColumn("place", F.monotonically_increasing_id()).checkpoint()
+    # Read twice below. A compressed table takes much less room than a checkpoint of whole texts.
+    path = f"{new_area(docs.sparkSession, 'repeats')}/marked"
+    texts.dropDuplicates(["text_key"]).join(spans, "text_key").withColumn("place", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    marked = docs.sparkSession.read.parquet(path)
     single = (
         marked.select("place", "text", "spans").mapInArrow(_suffixes(size), "one long, two int, place long, at int")
         .repartition("one").sortWithinPartitions("one", "two")
