@@ -175,6 +175,42 @@ def migration_summary(run_ledger: DataFrame) -> DataFrame:
     )
 
 
+#: An entry's outcome is the first of these that one of its tables has.
+OUTCOMES = ("failed", "validation_failed", "completed", "dry_run_success", "skipped")
+
+
+def entry_report(run_ledger: DataFrame) -> DataFrame:
+    """Outcome, duration and error of each manifest entry of each run.
+
+    A table's last attempt decides for it; the worst table decides for the
+    entry. Durations cover all attempts that ended.
+    """
+    micros = F.unix_micros("end_time") - F.unix_micros("start_time")
+    per_table = run_ledger.groupBy("run_id", "seq", "destination").agg(
+        F.max(F.struct("start_time", "attempt_id", "status", "error")).alias("last"),
+        F.min(F.struct("attempt_id", "name", "migration_type")).alias("first"),
+        F.count(F.lit(1)).alias("attempts"),
+        F.sum(micros).alias("micros"),
+    )
+    outcomes = F.array(*map(F.lit, OUTCOMES))
+    failed = F.when(F.col("last.status") == "failed", F.struct("last.attempt_id", "last.error"))
+    return per_table.groupBy("run_id", "seq").agg(
+        F.min("first").alias("first"),
+        F.min(F.array_position(outcomes, F.col("last.status"))).alias("outcome"),
+        F.count(F.lit(1)).alias("tables"),
+        F.sum("attempts").alias("attempts"),
+        (F.sum("micros") / F.lit(1e6)).alias("duration_s"),
+        F.min(failed).alias("failure"),
+    ).select(
+        "run_id", "seq",
+        F.coalesce("first.name", F.lit("unnamed")).alias("name"),
+        F.col("first.migration_type").alias("migration_type"),
+        F.try_element_at(outcomes, F.col("outcome").cast("int")).alias("status"),
+        "tables", "attempts", "duration_s",
+        F.col("failure.error").alias("error"),
+    )
+
+
 def ledger_with_durations(run_ledger: DataFrame) -> DataFrame:
     return run_ledger.withColumn(
         "duration_seconds",
@@ -315,6 +351,10 @@ def retry_candidates_job(spark: SparkSession, root: str) -> DataFrame:
     return retry_candidates(*_t(spark, root, "run_ledger"))
 
 
+def entry_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return entry_report(*_t(spark, root, "run_ledger"))
+
+
 def migration_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return migration_summary(*_t(spark, root, "run_ledger"))
 

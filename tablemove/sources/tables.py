@@ -64,6 +64,7 @@ DDL: dict[str, str] = dict(
             "message string, trace_id string, latency_ms double, "
             f"attrs {_KV}, cost_usd decimal(18,6), log_date date"
         ),
+        "table_rows": f"table_full_name string, row_key bigint, partition_value string, fields {_KV}",
     }
 )
 DDL["app_logs_moved"] = DDL["app_logs"]
