@@ -10,6 +10,11 @@ No piece goes on from a letter to a white space or over a line end, so a text
 is a row of independent words. The forward pass also tells how much each word
 would lose by its second-best way. The N best of a text can differ only in the
 words that lose least, so the search is run for these.
+
+The scores of a segmentation's pieces are added up, so they must be log
+probabilities. A BPE model has none: it numbers its pieces in the order of
+their merges. Its pieces are therefore scored by how often the model's own
+encoding uses them in the corpus.
 """
 
 from __future__ import annotations
@@ -35,7 +40,7 @@ _WORDS = re.compile(r" *[^ \n]+| +|\n")
 
 @dataclass
 class Vocabulary:
-    """A model's pieces, with spaces as spaces. ``bytes_at`` is the id of byte 0, the first of 256."""
+    """A model's pieces, with spaces as spaces, and their log probabilities. ``bytes_at`` is the id of byte 0, the first of 256."""
 
     pieces: list[str]
     scores: list[float]
@@ -51,6 +56,7 @@ class Vocabulary:
 
     @classmethod
     def read(cls, model_file: str) -> Vocabulary:
+        """The pieces with the model's own scores; for a BPE model, see ``weighted``."""
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=model_file)
@@ -59,6 +65,11 @@ class Vocabulary:
             raise ValueError("the model has pieces that run over the end of a word")
         return cls(pieces, [model.get_score(i) for i in range(len(model))], model.piece_to_id("<0x00>"))
 
+    def weighted(self, counts: Iterable[int]) -> Vocabulary:
+        """The same pieces, scored by the logarithm of their share in ``counts``; a piece never seen counts as half a one."""
+        seen = np.fromiter(counts, float, len(self.pieces)) + 0.5
+        return Vocabulary(self.pieces, np.log(seen / seen.sum()).tolist(), self.bytes_at)
+
     def first(self, word: str) -> tuple[float, tuple[int, ...], float]:
         """The best segmentation's score and ids, and how much worse the second best scores."""
         find, size = self.table.get, len(word)
@@ -172,6 +183,29 @@ def n_best(words: list[list[tuple[float, tuple[int, ...]]]], n: int) -> list[tup
     return found
 
 
+def count_pieces(docs: DataFrame, model_file: str, text_col: str = "text") -> list[int]:
+    """How often the model's own encoding of all documents uses each piece, by id."""
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=model_file)
+    size = len(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model.serialized_model_proto())
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, seen = SentencePieceProcessor(model_proto=shared.value), np.zeros(size, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                if text.is_valid:
+                    seen += np.bincount(own.encode_as_numpy(text.as_py()), minlength=size)
+        used = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used])], ["piece", "n"])
+
+    counts = [0] * size
+    for piece, n in docs.select(F.col(text_col)).mapInArrow(run, "piece long, n long").groupBy("piece").agg(F.sum("n")).collect():
+        counts[piece] = n
+    return counts
+
+
 _CHANGE = "array<struct<position: int, ids: array<int>, instead: array<int>>>"
 _OTHERS = pa.list_(pa.struct([
     ("score", pa.float64()),
@@ -236,7 +270,8 @@ def default_model() -> str:
 
 def encode_corpus(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """Pieces of every document and their number; a null text counts as empty."""
-    vocabulary = Vocabulary.read(model_file or default_model())
+    model_file = model_file or default_model()
+    vocabulary = Vocabulary.read(model_file).weighted(count_pieces(docs, model_file))
     text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return encode_texts(text, vocabulary).withColumn("n_pieces", F.size("ids").cast("long"))
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tablemove.llm.pieces import Vocabulary, decode_ids, encode_texts
+from tablemove.llm.pieces import Vocabulary, decode_ids, encode_corpus, encode_texts
 
 PIECES = ["<unk>", "<s>", "</s>", *(f"<0x{i:02X}>" for i in range(256)), " ", "a", "b", "ab", " a", "ba", "aba", " ab", "  "]
 SCORES = [0.0] * 259 + [-9.0, -8.0, -7.5, -3.0, -4.0, -3.5, -6.0, -5.25, -20.0]
@@ -54,3 +54,16 @@ def test_public_model():
         pytest.skip("TOKENIZER_DIR is not set")
     vocabulary = Vocabulary.read(os.path.join(folder, "piece_bpe_32k.model"))
     assert vocabulary.decode(vocabulary.best(" hello", 1)[0][1]) == "hello"
+
+
+def test_common_words_get_the_pieces_of_the_model(spark):
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    from sentencepiece import SentencePieceProcessor
+
+    model = os.path.join(folder, "piece_bpe_32k.model")
+    texts = ["the information that was given for the people", "and the  people of the town\nwith their information", None, ""]
+    rows = encode_corpus(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
+    own = SentencePieceProcessor(model_file=model)
+    assert {r.doc_id: r.ids for r in rows} == {i: own.encode(text or "") for i, text in enumerate(texts)}
