@@ -31,13 +31,13 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, in an order that interleaves the sources by the square root of their size."""
-    return mixing.mixed_corpus(docs, mixing.damped_weights(docs))
+    """All documents with their places in an order that interleaves the sources by the square root of their size."""
+    return mixing.in_mix_order(mixing.mix_sources(docs, mixing.damped_weights(docs)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The vocabulary pieces of every document."""
-    return pieces.encode_corpus(docs)
+    """The vocabulary pieces of every document, with its source and its place in the mix."""
+    return pieces.encode_corpus(docs, keep=["source", "mix_slot", "mix_offset"])
 
 
 STAGES = [
@@ -50,7 +50,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table; each result is kept in the shared folder."""
+    """Apply all stages to the ``documents`` table; each result is kept in the shared folder.
+
+    Sort the result with ``mixing.in_mix_order`` to read it in the order of the mix.
+    """
     area = new_area(spark, "corpus")
     docs = read_table(spark, root, "documents")
     for number, (_, stage) in enumerate(STAGES):

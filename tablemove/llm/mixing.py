@@ -98,10 +98,18 @@ def mix_sources(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", sou
     return mixed.select("row.*", "mix_block", F.expr("mix_block div blocks * period + slot").alias("mix_slot"), "mix_offset")
 
 
+def in_mix_order(mixed: DataFrame) -> DataFrame:
+    """Rows that have ``mix_slot`` and ``mix_offset``, sorted into the order of the mix."""
+    return mixed.orderBy(F.col("mix_slot").asc_nulls_last(), "mix_offset")
+
+
 def mixed_corpus(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
-    """The documents, with their own columns only, sorted into the order of the mix."""
-    mixed = mix_sources(docs, weights, id_col, source_col)
-    return mixed.orderBy(F.col("mix_slot").asc_nulls_last(), "mix_offset").select(*(F.col(f"`{c}`") for c in docs.columns))
+    """The documents, with their own columns only, sorted into the order of the mix.
+
+    Tables are not read back in the order in which they were written. To store
+    a mix, keep the columns of ``mix_sources`` and sort with ``in_mix_order``.
+    """
+    return in_mix_order(mix_sources(docs, weights, id_col, source_col)).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ import heapq
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -32,6 +32,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablemove.sources import read_table
 
@@ -213,8 +214,8 @@ _OTHERS = pa.list_(pa.struct([
 ]))
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text", n: int = 2) -> DataFrame:
-    """One row per document: ``doc_id``, ``ids`` and ``score`` of the best segmentation, and the ``others``.
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text", n: int = 2, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per document: ``doc_id``, the columns to ``keep``, ``ids`` and ``score`` of the best segmentation, and the ``others``.
 
     Each of the ``n - 1`` others has its score and its changes: from a position
     in ``ids`` on, which ids stand instead of which. A null text has null ids.
@@ -226,7 +227,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id"
         solve = known.remembered()
         for batch in batches:
             ids, scores, others = [], [], []
-            for text in batch.column(1):
+            for text in batch.column(0):
                 text = text.as_py()
                 if text is None:
                     ids.append(None), scores.append(None), others.append(None)
@@ -247,10 +248,11 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id"
                 ])
             ends = np.cumsum([0] + [len(x or b"") // 4 for x in ids]).astype(np.int32)
             listed = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(x or b"" for x in ids), np.int32)), mask=pa.array([x is None for x in ids]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), listed, pa.array(scores, pa.float64()), pa.array(others, _OTHERS)], ["doc_id", "ids", "score", "others"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], listed, pa.array(scores, pa.float64()), pa.array(others, _OTHERS)], [*batch.schema.names[1:], "ids", "score", "others"])
 
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, ids array<int>, score double, others array<struct<score: double, changes: {_CHANGE}>>")
+    texts = docs.select(F.col(text_col).alias("text"), F.col(id_col).alias("doc_id"), *keep)
+    found = StructType.fromDDL(f"ids array<int>, score double, others array<struct<score: double, changes: {_CHANGE}>>")
+    return texts.mapInArrow(run, StructType([*texts.schema.fields[1:], *found.fields]))
 
 
 def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids") -> DataFrame:
@@ -268,12 +270,12 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def encode_corpus(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """Pieces of every document and their number; a null text counts as empty."""
+def encode_corpus(docs: DataFrame, model_file: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Pieces of every document and their number, with the columns to ``keep``; a null text counts as empty."""
     model_file = model_file or default_model()
     vocabulary = Vocabulary.read(model_file).weighted(count_pieces(docs, model_file))
-    text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return encode_texts(text, vocabulary).withColumn("n_pieces", F.size("ids").cast("long"))
+    text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *keep)
+    return encode_texts(text, vocabulary, keep=keep).withColumn("n_pieces", F.size("ids").cast("long"))
 
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
