@@ -253,6 +253,16 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     words (null and empty texts too) link with nothing. A null id takes part
     but never names a component unless all ids in it are null.
     """
+    rows = _labelled(docs, id_col, text_col, n, percent)
+    linked = rows.where("n_grams > 0")
+    first = linked.groupBy("label").agg(F.min("doc_id").alias("component_id"))
+    return linked.join(first, "label").select("doc_id", "n_grams", "component_id").union(
+        rows.where("n_grams = 0").select("doc_id", "n_grams", "doc_id")
+    )
+
+
+def _labelled(docs: DataFrame, id_col: str, text_col: str, n: int, percent: int) -> DataFrame:
+    """``doc_id``, ``text_key``, ``n_grams`` and ``label`` of every document; similar texts share a label."""
     shared_dir(docs.sparkSession)
     similarity = Similarity(percent)
     texts = docs.select(F.col(id_col).alias("doc_id"), text_key(text_col).alias("text_key"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
@@ -275,22 +285,21 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
     labels = components(links)
     rows = indexed.select("doc_id", "text_key", "n_grams").join(labels, indexed["text_key"] == labels["node"], "left")
-    rows = rows.select("doc_id", "n_grams", F.coalesce("component", "text_key").alias("label"))
-    linked = rows.where("n_grams > 0")
-    first = linked.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    return linked.join(first, "label").select("doc_id", "n_grams", "component_id").union(
-        rows.where("n_grams = 0").select("doc_id", "n_grams", "doc_id")
-    )
+    return rows.select("doc_id", "text_key", "n_grams", F.coalesce("component", "text_key").alias("label"))
 
 
 def without_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
     """The documents that are first, by id, in their group of similar ones; all columns stay.
 
-    Rows that repeat a kept id count as copies of it, so one row stays per id.
-    Rows without an id all stay, since no id says which of them to keep.
+    Different texts under one id all stay, unless they are similar. Rows
+    without an id all stay, since no id says which of them to keep.
     """
-    kept = similar_documents(docs, id_col, text_col, n, percent).where("doc_id = component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(kept, id_col, "left_semi").dropDuplicates([id_col]).unionByName(docs.where(F.col(id_col).isNull()))
+    rows = _labelled(docs, id_col, text_col, n, percent).where("doc_id is not null")
+    first = rows.where("n_grams > 0").groupBy("label").agg(F.min(F.struct("doc_id", "text_key")).alias("first")).select("first.*")
+    kept = first.union(rows.where("n_grams = 0").select("doc_id", "text_key").distinct())
+    keyed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(id_col).alias("doc_id"), text_key(text_col).alias("text_key"))
+    one_each = keyed.join(kept, ["doc_id", "text_key"], "left_semi").dropDuplicates(["doc_id", "text_key"]).select("row.*")
+    return one_each.unionByName(docs.where(F.col(id_col).isNull()))
 
 
 def similar_document_report(spark: SparkSession, root: str) -> DataFrame:

@@ -69,3 +69,9 @@ def test_keeps_one_of_each_group(spark):
     assert sorted((r.doc_id or 0) for r in without_similar(docs).collect()) == [0, 1, 3, 4]
     assert without_similar(docs.limit(0)).count() == 0
     assert len(ngram_set(b"A b a B", 2)) == 2
+
+
+def test_different_texts_under_one_id_stay(spark):
+    texts = ["a b c d e f", "a b c d e f", "u v w x y z", "", None]
+    docs = spark.createDataFrame([(1, t) for t in texts] + [(2, "u v w x y z")], "doc_id long, text string")
+    assert sorted((r.doc_id, r.text or "") for r in without_similar(docs).collect()) == [(1, ""), (1, "a b c d e f"), (1, "u v w x y z")]
