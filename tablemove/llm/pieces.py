@@ -271,13 +271,16 @@ def default_model() -> str:
 
 
 def encode_corpus(docs: DataFrame, model_file: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
-    """Pieces of every document and their number, with the columns to ``keep``; a null text counts as empty."""
+    """Pieces of every document, their number and the text ``decoded`` from them, with the columns to ``keep``.
+
+    A null text counts as empty.
+    """
     model_file = model_file or default_model()
     vocabulary = Vocabulary.read(model_file).weighted(count_pieces(docs, model_file))
     text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *keep)
-    return encode_texts(text, vocabulary, keep=keep).withColumn("n_pieces", F.size("ids").cast("long"))
+    return decode_ids(encode_texts(text, vocabulary, keep=keep).withColumn("n_pieces", F.size("ids").cast("long")), vocabulary)
 
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The best segmentation of every document, the runner-up, and the number of pieces."""
+    """The best segmentation of every document, the runner-up, the number of pieces, and the text decoded from them."""
     return encode_corpus(read_table(spark, root, "documents"))

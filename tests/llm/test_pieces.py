@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from tablemove.llm.pieces import Vocabulary, decode_ids, encode_corpus, encode_texts
+from tablemove.llm.pieces import Vocabulary, decode_ids, encode_corpus, encode_texts, encoded_documents
+from tablemove.sources import read_table
 
 PIECES = ["<unk>", "<s>", "</s>", *(f"<0x{i:02X}>" for i in range(256)), " ", "a", "b", "ab", " a", "ba", "aba", " ab", "  "]
 SCORES = [0.0] * 259 + [-9.0, -8.0, -7.5, -3.0, -4.0, -3.5, -6.0, -5.25, -20.0]
@@ -67,3 +68,10 @@ def test_common_words_get_the_pieces_of_the_model(spark):
     rows = encode_corpus(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
     own = SentencePieceProcessor(model_file=model)
     assert {r.doc_id: r.ids for r in rows} == {i: own.encode(text or "") for i, text in enumerate(texts)}
+
+
+def test_every_document_is_decoded(spark, small):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    texts = {r.doc_id: r.text or "" for r in read_table(spark, small, "documents").collect()}
+    assert {r.doc_id: r.decoded for r in encoded_documents(spark, small).collect()} == texts
