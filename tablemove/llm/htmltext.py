@@ -4,12 +4,18 @@ The first pass judges each block by itself: text in navigation, adverts and
 the like is bad, and so is text made mostly of links; long text with the
 density of stop words that prose has is good. The second pass settles short
 and doubtful blocks: they get the label of the nearest decided block.
+
+Stop words tell nothing about a language that has no list here. On a page
+without an article element, long text in such a language is good if few of its
+characters are links. A page where nothing else is good keeps its doubtful
+blocks.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -43,6 +49,8 @@ _MARKED = re.compile(
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HIDDEN = re.compile(r"""\s(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
 _TAG = re.compile(r"""<!--.*?(?:--!?>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""", re.S)
+#: A tag that the end of the page cuts off.
+_CUT_OFF = re.compile(r"<(?:[a-zA-Z/!?][^<>]*)?\Z")
 
 
 @dataclass
@@ -105,22 +113,44 @@ def blocks(page: str) -> list[Block]:
                 labels = " ".join(_ATTRIBUTE.findall(rest)).lower().replace("_", "-") if rest else ""
                 own = name in _BOILERPLATE or name == "header" and not article or name not in ("html", "body", "main") and bool(_MARKED.search(labels) or _HIDDEN.search(rest))
                 stack.append((name, marked or own, article or name in ("article", "main")))
-    text(len(page))
+    cut = _CUT_OFF.search(page, at)
+    text(cut.start() if cut else len(page))
     close()
     return found
 
 
+def _stop_density(text: str) -> float:
+    words = text.lower().split()
+    return sum(map(STOP_WORDS.__contains__, words)) / len(words)
+
+
+def _without_list(found: list[Block]) -> Callable[[str], bool]:
+    """Whether a text of the page is in a language without a stop-word list; never on a page with an article."""
+    if any(block.article and not block.marked for block in found):
+        return lambda text: False
+    long = [block.text for block in found if len(block.text) >= 70 and not block.marked and block.linked <= 0.5]
+    # A listed language shows in a quarter of the long text at least; one notice in English doesn't make an English page.
+    if 4 * sum(len(text) for text in long if _stop_density(text) >= 0.3) < sum(map(len, long)):
+        return lambda text: True
+    # The listed languages are written in Latin letters.
+    return lambda text: 2 * sum(map(str.isascii, text)) < len(text)
+
+
 def judge(found: list[Block]) -> list[Block]:
     """Label every block as good (main text) or not."""
+    unlisted = _without_list(found)
     for block in found:
-        words = block.text.lower().split()
-        stop = sum(map(STOP_WORDS.__contains__, words)) / len(words)
+        stop = _stop_density(block.text)
         if block.marked or block.linked > 0.5 and not block.article or block.linked > 0.9:
             block.good = False
-        elif len(block.text) >= 70 and (block.article or stop >= 0.3):
+        elif len(block.text) >= 70 and (block.article or stop >= 0.3 or unlisted(block.text)):
             block.good = True
         elif len(block.text) >= 200 and stop < 0.1:
             block.good = False
+    if not any(block.good or block.good is None and block.article for block in found):
+        for block in found:
+            block.good = block.good is None
+        return found
     decided = [(i, b.good) for i, b in enumerate(found) if b.good is not None]
     after = 0
     for i, block in enumerate(found):

@@ -22,6 +22,21 @@ def test_page_without_an_article_element():
     assert main_text(page).split("\n") == ["Title", PROSE, "So it goes.", PROSE]
 
 
+def test_languages_without_a_stop_word_list():
+    finnish = "Joki virtaa kaupungin halki, ja sen rannoilla asuvat ihmiset kertovat vanhoja tarinoita lapsilleen joka ilta. " * 2
+    greek = "Το ποτάμι περνά μέσα από την πόλη και οι άνθρωποι στις όχθες του λένε παλιές ιστορίες στα παιδιά τους κάθε βράδυ. " * 2
+    links = "".join(f'<li><a href="/{i}">Sivu numero {i}</a></li>' for i in range(4))
+    for text in (finnish.strip(), greek.strip()):
+        page = f"<body><nav>{text}</nav><ul>{links}</ul><h1>Joki</h1><p>{text}</p><p>{text[:40]}</p><p>{text}</p><p>{text}</p><ul>{links}</ul></body>"
+        assert main_text(page).split("\n") == ["Joki", text, text[:40].strip(), text, text]
+    assert main_text(f"<p>{PROSE}</p><p>{greek}</p><p>{PROSE}</p>").split("\n") == [PROSE, greek.strip(), PROSE]
+
+
+def test_page_with_short_blocks_only():
+    page = "<body><nav>Home</nav><ul><li><a href='/'>Start</a></ul><h1>Opening hours</h1><p>Monday to Friday, 9 to 5.</p><footer>Imprint</footer></body>"
+    assert main_text(page).split("\n") == ["Opening hours", "Monday to Friday, 9 to 5."]
+
+
 def test_odd_pages(spark):
     assert main_text("<") == main_text("<p") == main_text("<!-- a") == main_text("<script>a") == ""
     assert len(main_text("<article>" + f"<p>{PROSE}" * 5000)) == 5000 * (len(PROSE) + 1) - 1
