@@ -20,6 +20,6 @@ def dimensions(rows: DataFrame, vector_col: str = "vector") -> int:
     return found["n"] if found else 0
 
 
-def matrix(column: pa.Array) -> np.ndarray:
-    """A list column with lists of one length as a double-precision matrix."""
-    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+def matrix(column: pa.Array, kind: type = np.float64) -> np.ndarray:
+    """A list column with lists of one length as a matrix, in double precision unless told otherwise."""
+    return column.flatten().to_numpy(zero_copy_only=False).astype(kind).reshape(len(column), -1)
