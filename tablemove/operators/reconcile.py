@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, MapType, StructType
 
-from tablemove.functions.rows import aligned
+from tablemove.functions.rows import aligned, comparable
 
 _SIDE = "__side"
 
@@ -176,6 +176,24 @@ def partition_digest_difference(src: DataFrame, dst: DataFrame, cols: list[str])
     return per_part.where(F.col("differing_rows") > 0)
 
 
+def partition_digests(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Per partition value the number of ``rows`` and a ``digest`` of them, whatever their order.
+
+    The digest adds up two 64-bit hashes of every row, so only one row per
+    partition and task is shuffled. Two partitions with different rows and equal
+    digests are about as likely as two equal random 128-bit numbers.
+    """
+    plain = comparable(df)
+    values = []
+    for f in plain.schema.fields:
+        if f.name not in cols:
+            c = F.col(f"`{f.name}`")
+            # Hashing passes over nulls, so which columns are null is hashed as well.
+            values += [F.to_json(F.struct(c)) if isinstance(f.dataType, (ArrayType, StructType)) else c, c.isNull()]
+    hashes = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)")) for seed in (1, 2)]
+    return plain.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("rows"), F.struct(*hashes).alias("digest"))
+
+
 def column_statistics(src: DataFrame, dst: DataFrame, exact: bool = True, rsd: float = 0.01) -> DataFrame:
     """Per (column, side): rows, nulls, distinct values, min and max as text.
 

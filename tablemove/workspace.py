@@ -44,6 +44,12 @@ def new_area(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made in the same run."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique identifier such as ``tm_src_3f2a9c``."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
