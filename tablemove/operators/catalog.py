@@ -66,6 +66,8 @@ class TableInfo:
     properties: dict[str, str] = field(default_factory=dict)
     options: dict[str, str] = field(default_factory=dict)
     view_text: str | None = None
+    owner: str | None = None
+    created: str | None = None
 
     @property
     def is_view(self) -> bool:
@@ -113,6 +115,8 @@ def describe(spark: SparkSession, name: str) -> TableInfo:
         properties=dict(meta.get("table_properties") or {}),
         options=dict(meta.get("storage_properties") or {}),
         view_text=meta.get("view_text"),
+        owner=meta.get("owner"),
+        created=meta.get("created_time"),
     )
 
 

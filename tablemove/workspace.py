@@ -44,10 +44,21 @@ def new_area(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop path object and the file system that holds it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    target, files = _file_system(spark, path)
+    return files.exists(target)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller has made in the same run."""
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    target, files = _file_system(spark, path)
+    files.delete(target, True)
 
 
 def unique_name(prefix: str) -> str:
