@@ -14,15 +14,15 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemove.operators.listing import catalog_entries
 from tablemove.plans.manifest import check_manifest_df, expand_schema_entries
 from tablemove.plans.storage import _data_memberships, _file_totals
 from tablemove.sources import read_table
+from tablemove.workspace import new_area
 
 CATEGORICAL = ("action", "table_type", "provider")
 NUMERIC = ("log_bytes", "log_files", "partitioned")
@@ -79,9 +79,30 @@ def fit_failure_model(training: DataFrame, reg: float = 0.01) -> PipelineModel:
     return Pipeline(stages=stages).fit(training)
 
 
+def failure_probability(model: PipelineModel) -> Column:
+    """The model's probability of a failure as a plain column expression over the feature columns.
+
+    A value that was not in the training rows has a weight of its own, as in the
+    model. The fitted model itself can't score once a copy has run in the same
+    session: it refers to the session, whose record of observed row counts
+    can't be sent to executors.
+    """
+    fitted = model.stages[-1]
+    weights = [float(w) for w in fitted.coefficients.toArray()]
+    terms, at = [F.lit(float(fitted.intercept))], 0
+    for name, indexer, size in zip(CATEGORICAL, model.stages, model.stages[len(CATEGORICAL)].categorySizes):
+        of_value = F.lit(weights[at + len(indexer.labels)]) if size > len(indexer.labels) else F.lit(0.0)
+        for i, label in enumerate(indexer.labels):
+            of_value = F.when(F.col(name) == label, F.lit(weights[at + i])).otherwise(of_value)
+        terms.append(of_value)
+        at += size
+    terms += [F.col(name) * weight for name, weight in zip(NUMERIC, weights[at:], strict=True)]
+    return 1 / (1 + F.exp(-sum(terms[1:], terms[0])))
+
+
 def failure_auc(model: PipelineModel, held_out: DataFrame) -> float:
     """Area under the ROC curve of ``model`` on labelled rows it did not see."""
-    scored = model.transform(held_out)
+    scored = held_out.withColumn("rawPrediction", failure_probability(model))
     return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
 
 
@@ -122,13 +143,15 @@ def predict_migration_failure(
 ) -> DataFrame:
     """Failure probability of every planned table move not yet completed."""
     features = table_features(catalog_tables, data_files)
-    model = fit_failure_model(failure_training_rows(run_ledger, features))
+    # The rounds of the fit read the stored rows, not the joins behind them.
+    path = f"{new_area(run_ledger.sparkSession, 'attempts')}/rows"
+    failure_training_rows(run_ledger, features).write.parquet(path)
+    model = fit_failure_model(run_ledger.sparkSession.read.parquet(path))
     done = _completed_destinations(run_ledger)
     pending = planned_entries(migration_manifest, catalog_tables)
     pending = pending.join(done, F.lower(pending["destination"]) == done["_done"], "left_anti")
-    scored = model.transform(_with_features(pending, features))
-    p = vector_to_array("probability")[1]
-    return scored.select(
+    p = failure_probability(model)
+    return _with_features(pending, features).select(
         "seq", "source", "destination", "action", "table_type", "provider",
         F.col("bytes").cast("bigint").alias("bytes"),
         F.col("files").cast("bigint").alias("files"),

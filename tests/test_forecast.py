@@ -6,10 +6,14 @@ import datetime as dt
 import random
 
 import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tablemove.plans import forecast
 from tablemove.sources import DDL
+from tablemove.workspace import new_area
 
 T0 = dt.datetime(2026, 3, 1)
 
@@ -31,6 +35,8 @@ def test_duration_model_matches_least_squares(spark):
 
 
 def test_failure_model_ranks_held_out_attempts(spark):
+    observed = Observation("a copy in the same session")
+    spark.range(3).observe(observed, F.count(F.lit(1)).alias("n")).collect()
     rng = random.Random(11)
     rows = []
     for i in range(2000):
@@ -48,6 +54,14 @@ def test_failure_model_ranks_held_out_attempts(spark):
     train, held_out = df.randomSplit([0.75, 0.25], seed=3)
     model = forecast.fit_failure_model(train)
     assert forecast.failure_auc(model, held_out) > 0.8
+    # Stored and read again, a model has no reference to the session any more.
+    path = f"{new_area(spark, 'test')}/model"
+    model.save(path)
+    reread = PipelineModel.load(path)
+    unseen = held_out.limit(3).withColumn("provider", F.lit("avro"))
+    for rows in (held_out, unseen):
+        both = reread.transform(rows).select(vector_to_array("probability")[1].alias("own"), forecast.failure_probability(model).alias("plain")).collect()
+        assert both and all(abs(r.own - r.plain) < 1e-12 for r in both)
 
 
 def test_pending_clone_estimates(spark):
