@@ -176,6 +176,15 @@ def partition_digest_difference(src: DataFrame, dst: DataFrame, cols: list[str])
     return per_part.where(F.col("differing_rows") > 0)
 
 
+def unmatched_rows(src: DataFrame, dst: DataFrame, cols: list[str]) -> DataFrame:
+    """Per partition value, how many rows of each side have no counterpart on the other: ``source_only`` and ``copy_only``."""
+    tagged, all_cols = _tagged(src, dst)
+    more = F.sum(_SIDE).alias("_more")
+    return tagged.groupBy(*all_cols).agg(more).groupBy(*cols).agg(
+        F.sum(F.greatest("_more", F.lit(0))).alias("source_only"), F.sum(F.greatest(-F.col("_more"), F.lit(0))).alias("copy_only")
+    )
+
+
 def partition_digests(df: DataFrame, cols: list[str]) -> DataFrame:
     """Per partition value the number of ``rows`` and a ``digest`` of them, whatever their order.
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tablemove.functions.paths import folder_of
 from tablemove.operators.catalog import TableInfo, describe, quote_name, sql_string
+from tablemove.operators.incremental import in_partitions, same_values
 from tablemove.operators.reconcile import partition_digests
 from tablemove.operators.transfer import MigrationError
 from tablemove.workspace import new_area, remove_own
@@ -34,8 +35,7 @@ def partition_states(source: DataFrame, clone: DataFrame, cols: list[str]) -> Da
     staged = F.col("_metadata.file_path").contains(f"/{_STAGED}")
     where = clone.groupBy(*cols).agg(F.max(staged).alias("staged"))
     s, d = partition_digests(source, cols).alias("s"), partition_digests(clone.select(*source.columns), cols).alias("d")
-    same_value = lambda left, right: [F.col(f"{left}.{quote_name(c)}").eqNullSafe(F.col(f"{right}.{quote_name(c)}")) for c in cols]
-    both = s.join(d, same_value("s", "d"), "full").join(where.alias("w"), same_value("d", "w"), "left")
+    both = s.join(d, same_values("s", "d", cols), "full").join(where.alias("w"), same_values("d", "w", cols), "left")
     action = (
         F.when(F.col("d.rows").isNull(), "added").when(F.col("s.rows").isNull(), "removed")
         .when((F.col("s.rows") == F.col("d.rows")) & (F.col("s.digest") == F.col("d.digest")), "kept").otherwise("rewritten")
@@ -47,15 +47,6 @@ def partition_states(source: DataFrame, clone: DataFrame, cols: list[str]) -> Da
     )
 
 
-def _only(df: DataFrame, parts: DataFrame, cols: list[str]) -> DataFrame:
-    """The rows of ``df`` in the given partitions. The plain tests of single columns let the scan skip all other partitions."""
-    values = parts.collect()
-    for c in cols:
-        found = {v[c] for v in values}
-        df = df.where(F.col(quote_name(c)).isin([v for v in found if v is not None]) | (F.col(quote_name(c)).isNull() if None in found else F.lit(False)))
-    return df.alias("x").join(parts.alias("p"), [F.col(f"x.{quote_name(c)}").eqNullSafe(F.col(f"p.{quote_name(c)}")) for c in cols], "left_semi")
-
-
 def _alter_partition(spark: SparkSession, table: str, values: dict, change: str) -> None:
     """Run ``ALTER TABLE``; ``{}`` in ``change`` stands for the partition."""
     spec = ", ".join(f"{quote_name(c)} = {'null' if v is None else sql_string(v)}" for c, v in values.items())
@@ -105,7 +96,7 @@ def refresh_clone(spark: SparkSession, source: str, clone: str) -> DataFrame:
     states = spark.read.parquet(path)
     changed = states.where("action IN ('added', 'rewritten') OR (action = 'kept' AND staged)").select(*cols)
     if changed.take(1):
-        _replace_partitions(spark, _only(rows, changed, cols), clone, info)
+        _replace_partitions(spark, in_partitions(rows, changed, cols), clone, info)
     for gone in states.where("action = 'removed'").select(*[F.col(quote_name(c)).cast("string").alias(c) for c in cols]).collect():
         _alter_partition(spark, clone, gone.asDict(), "DROP IF EXISTS {}")
     return states.drop("staged")

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tablemove.functions.sqltext import table_names
 from tablemove.operators.catalog import TableInfo, describe, quote_name
+from tablemove.operators.incremental import LIST_ONLY
 from tablemove.operators.transfer import _session_conf
 from tablemove.plans.storage import table_inventory
 from tablemove.sources import read_table
@@ -26,8 +27,6 @@ from tablemove.sources.tables import schema_of, table_path
 from tablemove.workspace import folder_exists
 
 _COUNTED_FORMATS = ("parquet", "orc")
-#: Files aren't read here, so tasks are cut by their number only, not by their size.
-_WHOLE_FILES = {"spark.sql.files.maxPartitionBytes": str(2**50)}
 
 
 def _stable_id(full_name: str) -> int:
@@ -104,7 +103,7 @@ def list_catalog(spark: SparkSession, root: str, schemas: Sequence[str] | None =
             columns.append((number, ordinal, field.name, field.dataType.simpleString(), field.nullable, field.metadata.get("comment"), field.name in info.partition_columns))
     for name, rows in (("catalog_tables", tables), ("table_columns", columns)):
         spark.createDataFrame(rows, schema_of(name)).write.parquet(table_path(root, name))
-    with _session_conf(spark, _WHOLE_FILES):
+    with _session_conf(spark, LIST_ONLY):
         _stored_files(spark, list(infos.values())).write.parquet(table_path(root, "data_files"))
 
 
