@@ -157,26 +157,34 @@ def index_rows(grams: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, l
     return np.unique(np.concatenate(rows)), room
 
 
+def _measure(n: int, similarity: Similarity):
+    """Set size of every document, and how many crowded rows of each band it may ignore."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [ngram_set(text.as_buffer(), n) for text in batch.column("text")]
+            rooms = [[{"band": band, "room": left} for band, left in index_rows(grams, similarity)[1]] if len(grams) else [] for grams in sets]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(map(len, sets), pa.int64()), pa.array(rooms, _ROOMS)], ["doc_id", "text_key", "n_grams", "rooms"]
+            )
+
+    return run
+
+
 def _index(n: int, similarity: Similarity):
-    """Set size of every document, and the index rows of every text, once for each partition."""
+    """The index rows of every text, once for each partition."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
-            sizes, rows, rooms = [], [], []
+        for batch in (batch.slice(i, 500) for batch in batches for i in range(0, batch.num_rows, 500)):
+            rows, keys = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
             for key, text in zip(batch.column("text_key").to_pylist(), batch.column("text")):
-                grams = ngram_set(text.as_buffer(), n)
-                sizes.append(len(grams))
-                found, room = index_rows(grams, similarity) if len(grams) and key not in seen else (np.empty(0, np.uint64), [])
-                rows.append(found.view(np.int64))
-                rooms.append([{"band": band, "room": left} for band, left in room])
+                grams = ngram_set(text.as_buffer(), n) if key not in seen else ()
+                if len(grams):
+                    rows.append(index_rows(grams, similarity)[0])
+                    keys.append(np.full(len(rows[-1]), key))
                 seen.add(key)
-            ends = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
-            indexed = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *rows])))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()), indexed, pa.array(rooms, _ROOMS)],
-                ["doc_id", "text_key", "n_grams", "indexed", "rooms"],
-            )
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(rows).view(np.int64)), pa.array(np.concatenate(keys))], ["row", "text_key"])
 
     return run
 
@@ -192,17 +200,17 @@ def _meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(row[rows][keep]), pa.array(key[rows][keep])], ["row", "text_key"])
 
 
-def _candidates(indexed: DataFrame) -> DataFrame:
+def _candidates(index: DataFrame, rooms: DataFrame) -> DataFrame:
     """Links between texts that share an index row which one of them may not ignore."""
     shared = (
-        indexed.select(F.explode("indexed").alias("row"), "text_key")
+        index
         .repartition("row").sortWithinPartitions("row")
         .mapInArrow(_meet, "row long, text_key long").distinct().checkpoint()
     )
     band = F.col("row").bitwiseAND(F.lit(int(_BAND))).cast("int")
     crowded = shared.where(band != int(_BAND)).groupBy("row").count().where(F.col("count") > _CROWD).select("row", F.lit(True).alias("crowded"))
     marked = shared.join(crowded, "row", "left").withColumn("band", F.when(F.col("crowded"), band))
-    rooms = indexed.select("text_key", F.inline("rooms")).distinct()
+    rooms = rooms.select("text_key", F.inline("rooms")).distinct()
     ignored = marked.where("crowded").groupBy("text_key", "band").count().join(rooms, ["text_key", "band"]).where("count <= room")
     kept = marked.join(ignored.select("text_key", "band"), ["text_key", "band"], "left_anti").select("row", "text_key")
     first = kept.groupBy("row").agg(F.min("text_key").alias("first"))
@@ -267,9 +275,11 @@ def _labelled(docs: DataFrame, id_col: str, text_col: str, n: int, percent: int)
     similarity = Similarity(percent)
     texts = docs.select(F.col(id_col).alias("doc_id"), text_key(text_col).alias("text_key"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    indexed = texts.mapInArrow(_index(n, similarity), f"doc_id {id_type}, text_key long, n_grams long, indexed array<long>, rooms array<struct<band: int, room: int>>").checkpoint()
-    groups = components(_candidates(indexed)).withColumnRenamed("component", "candidates")
-    sizes = indexed.select("text_key", "n_grams").distinct()
+    measured = texts.mapInArrow(_measure(n, similarity), f"doc_id {id_type}, text_key long, n_grams long, rooms array<struct<band: int, room: int>>").checkpoint()
+    # The index is much larger than what it is made for, so its rows go straight into their shuffle and are stored nowhere else.
+    index = texts.select("text_key", "text").mapInArrow(_index(n, similarity), "row long, text_key long")
+    groups = components(_candidates(index, measured)).withColumnRenamed("component", "candidates")
+    sizes = measured.select("text_key", "n_grams").distinct()
     members = groups.join(sizes, groups["node"] == sizes["text_key"]).select("text_key", "candidates", "n_grams")
     tiles = members.groupBy("candidates").agg(F.ceil(F.sum(F.col("n_grams") + 100) / _TILE).cast("int").alias("parts"))
     # A large group is dealt into parts, and every two parts meet in one tile.
@@ -284,7 +294,7 @@ def _labelled(docs: DataFrame, id_col: str, text_col: str, n: int, percent: int)
         .groupBy("candidates", "i", "j").applyInPandas(_verify(n, similarity), "a long, b long")
     )
     labels = components(links)
-    rows = indexed.select("doc_id", "text_key", "n_grams").join(labels, indexed["text_key"] == labels["node"], "left")
+    rows = measured.select("doc_id", "text_key", "n_grams").join(labels, measured["text_key"] == labels["node"], "left")
     return rows.select("doc_id", "text_key", "n_grams", F.coalesce("component", "text_key").alias("label"))
 
 
