@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablemove.llm.bytelevel import as_bytes
+from tablemove.operators.transfer import _session_conf
 from tablemove.sources import read_table
 from tablemove.workspace import new_area
 
@@ -31,6 +32,8 @@ A_ENDS, B_ENDS, BOTH_END = 1, 2, 3
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""  # the split of byte-level tokenizers
 _B_IDS = 2**31
+#: A document has thousands of ids, so the usual number of rows would make batches of 100 MB on both sides.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
 
 
 # ---------------------------------------------------------------------- merge
@@ -105,6 +108,11 @@ def tokenizers(a_file: str, b_file: str) -> Tokenizers:
     return Tokenizers(a_file, b_file)
 
 
+def _slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Smaller batches, so that the arrays over all their tokens stay small."""
+    return (batch.slice(i, rows) for batch in batches for i in range(0, batch.num_rows, rows))
+
+
 def _lists(parts: list[np.ndarray]) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts).astype(np.int32)))
@@ -122,7 +130,7 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_i
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = tokenizers(a_file, b_file)
-        for part in (batch.slice(i, 250) for batch in batches for i in range(0, batch.num_rows, 250)):
+        for part in _slices(batches, 250):
             found = [both.tokens(text or "") for text in part.column(1).to_pylist()]
             a, b = [a for a, _ in found], [b for _, b in found]
             # Both sides cover the same bytes, so the documents can be merged as one long text.
@@ -157,7 +165,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
     """How often each A id (``a``) overlaps each B id (``b``) in all documents: ``n``; and if no A id overlaps that B id more often: ``best``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches, 1000):
             a, b, ends, _ = _columns(batch)
             pairs, n = np.unique(_linked(a, b, ends), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
@@ -194,7 +202,7 @@ def score_links(aligned: DataFrame, counts: DataFrame, common: int = 200_000) ->
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, best = known.value
-        for batch in batches:
+        for batch in _slices(batches, 250):
             a, b, ends, sizes = _columns(batch)
             linked = _linked(a, b, ends)
             at = np.searchsorted(pairs, linked)
@@ -214,7 +222,8 @@ def score_links(aligned: DataFrame, counts: DataFrame, common: int = 200_000) ->
 
     fields = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, rare array<long>, groups_sha256 string"
     rows = aligned.mapInArrow(run, StructType([aligned.schema["doc_id"], *StructType.fromDDL(fields).fields]))
-    rows.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{area}/scored")
+    with _session_conf(spark, _SMALL_BATCHES):
+        rows.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{area}/scored")
     scored = spark.read.parquet(f"{area}/scored")
     others = scored.select("row", F.explode("rare").alias("pair")).groupBy("row", "pair").count().join(counts, "pair")
     more = others.groupBy("row").agg(F.sum(F.col("count") * F.col("n")).alias("more_sum"), F.sum(F.when(F.col("best"), F.col("count")).otherwise(0)).alias("more_best"))
@@ -228,7 +237,9 @@ def aligned_documents(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of two public vocabularies meet in every document."""
     area = new_area(spark, "alignment")
     folder = os.environ["TOKENIZER_DIR"]
-    align_tokens(read_table(spark, root, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model").write.option("compression", "zstd").parquet(f"{area}/tokens")
-    aligned = spark.read.parquet(f"{area}/tokens")
-    count_links(aligned).write.parquet(f"{area}/counts")
+    aligned = align_tokens(read_table(spark, root, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    with _session_conf(spark, _SMALL_BATCHES):
+        aligned.write.option("compression", "zstd").parquet(f"{area}/tokens")
+        aligned = spark.read.parquet(f"{area}/tokens")
+        count_links(aligned).write.parquet(f"{area}/counts")
     return score_links(aligned, spark.read.parquet(f"{area}/counts"))
