@@ -282,7 +282,8 @@ def resync_table(spark: SparkSession, destination: str, source: str | None = Non
 
     Registers new partitions, forgets removed ones and refreshes cached file
     listings.  If the source's columns changed, the destination (an external
-    table, so no data is touched) is registered again with the new columns.
+    table, so no data is touched) is registered again with the new columns; if
+    that fails, the old registration stays.
     """
     info = describe(spark, destination)
     source = source or info.properties.get(SOURCE_KEY)
@@ -291,10 +292,11 @@ def resync_table(spark: SparkSession, destination: str, source: str | None = Non
         if [(f.name, f.dataType) for f in src.schema.fields] != [(f.name, f.dataType) for f in info.schema.fields]:
             if info.is_managed:
                 raise MigrationError("cannot re-register a managed destination")
-            spark.sql("DROP TABLE IDENTIFIER(:t)", args={"t": quote_name(destination)})
-            props = dict(info.properties)
-            _create_table(spark, destination, src, src.provider or "parquet", location=src.location,
-                          properties=props, comment=info.comment, options=src.options)
+            staged = _staging_name(destination, "stage")
+            _create_table(spark, staged, src, src.provider or "parquet", location=src.location,
+                          properties=dict(info.properties), comment=info.comment, options=src.options)
+            repair_partitions(spark, staged, src)
+            swap_in(spark, staged, destination, None)
             info = describe(spark, destination)
     repair_partitions(spark, destination, info)
     spark.catalog.refreshTable(quote_name(destination))

@@ -10,7 +10,7 @@ import os
 import pytest
 
 from tablemove.operators import reconcile, transfer
-from tablemove.operators.catalog import describe
+from tablemove.operators.catalog import describe, table_profile
 from tablemove.workspace import new_area, unique_name
 
 SCHEMA = ("log_id bigint, logged_at timestamp, message string, latency_ms double, "
@@ -183,3 +183,39 @@ def test_a_failed_replacement_leaves_the_old_table(spark, area, monkeypatch, ste
     with pytest.raises(RuntimeError):
         transfer.swap_in(spark, f"{schema}.staged", old, None)
     assert spark.table(old).count() == len(ROWS)
+
+
+def test_resync_takes_new_columns_and_keeps_the_old_table_on_failure(spark, area, monkeypatch):
+    src_schema, dst_schema = _schema(spark, area, "src"), _schema(spark, area, "dst")
+    source, _ = _external(spark, area, src_schema)
+    copy = f"{dst_schema}.logs"
+    assert transfer.sync_table(spark, source, copy, "team").status == "completed"
+    spark.sql(f"ALTER TABLE {source} ADD COLUMNS (added string)")
+    with monkeypatch.context() as patched:
+        patched.setattr(transfer, "_create_table", lambda *args, **kwargs: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            transfer.resync_table(spark, copy)
+    assert spark.table(copy).count() == len(ROWS) and "added" not in spark.table(copy).columns
+    transfer.resync_table(spark, copy)
+    assert "added" in spark.table(copy).columns and _same_rows(spark, source, copy)
+    assert describe(spark, copy).properties["migration.owner"] == "team"
+
+
+def test_deprecation_keeps_the_first_comment(spark, area):
+    source = _managed(spark, _schema(spark, area, "src"))
+    for place in ("first", "it's `second`"):
+        transfer.deprecate(spark, source, place, f"Deprecated - moved to {place}")
+    info = describe(spark, source)
+    assert info.comment == "Deprecated - moved to it's `second`" and transfer.own_comment(info) == "application logs"
+    assert info.properties["migration.deprecated_by"] == "it's `second`" and info.properties["retention_days"] == "30"
+    assert spark.table(source).count() == len(ROWS)
+
+
+def test_table_profile_of_a_small_table(spark, area):
+    name = _managed(spark, _schema(spark, area, "src"))
+    found = {(r.section, r.item, r.attribute): r.value for r in table_profile(spark, name).collect()}
+    assert found["table", "logs", "rows"] == "5" and found["table", "logs", "comment"] == "application logs"
+    nulls = {item: value for (section, item, attribute), value in found.items() if attribute == "nulls"}
+    assert nulls == {"log_id": "0", "logged_at": "1", "message": "1", "latency_ms": "1", "attrs": "0", "cost_usd": "1", "log_date": "1"}
+    assert found["column", "cost_usd", "type"] == "decimal(18,6)" and found["partitioning", "log_date", "position"] == "1"
+    assert found["property", "retention_days", "value"] == "30"
