@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, MapType, StructType, TimestampType
 
+from tablemove.functions.names import full_name
 from tablemove.functions.rows import comparable
 from tablemove.sources import read_table
 
@@ -111,3 +112,32 @@ def all_table_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def bulk_clone_validation_job(spark: SparkSession, root: str) -> DataFrame:
     return bulk_clone_validation(read_table(spark, root, "run_ledger"), all_table_rows(spark, root))
+
+
+def outdated_clones(run_ledger: DataFrame, catalog_tables: DataFrame, file_changes: DataFrame) -> DataFrame:
+    """What each clone lacks of its source's current files, and what it holds that the source has dropped.
+
+    A clone has the files that were in its source when its latest completed
+    attempt started. The change log is joined once and reduced to one row per
+    clone and file; repeated log rows don't alter a file's last change. The
+    counts are null when the source isn't in the catalog.
+    """
+    last = F.max(F.struct("end_time", "attempt_id", "source", "start_time"))
+    clones = run_ledger.where("status = 'completed' and action = 'DEEP_CLONE'").groupBy("destination").agg(last.alias("l"))
+    clones = clones.select("destination", F.col("l.source").alias("source"), F.col("l.start_time").alias("cloned_at"))
+    ids = catalog_tables.groupBy(full_name("catalog_name", "schema_name", "table_name").alias("source")).agg(F.min("table_id").alias("table_id"))
+    clones = clones.join(ids, "source", "left")
+    change = F.struct("version", "change_id", "action", "size_bytes")
+    files = file_changes.join(clones.select("destination", "cloned_at", "table_id"), "table_id").groupBy("destination", "file_path").agg(
+        F.max(change).alias("now"), F.max(F.when(F.col("committed_at") <= F.col("cloned_at"), change)).alias("then")
+    )
+    is_in, was_in = (F.coalesce(F.col(f"{time}.action") == "ADD", F.lit(False)) for time in ("now", "then"))
+    lacking = files.where(is_in != was_in).groupBy("destination").agg(
+        F.count(F.when(is_in, 1)).alias("files_to_copy"), F.sum(F.when(is_in, F.col("now.size_bytes"))).alias("bytes_to_copy"), F.count(F.when(was_in, 1)).alias("files_to_drop")
+    )
+    counts = [F.when(F.col("table_id").isNotNull(), F.coalesce(name, F.lit(0))).cast("bigint").alias(name) for name in ("files_to_copy", "bytes_to_copy", "files_to_drop")]
+    return clones.join(lacking, "destination", "left").select("destination", "source", "cloned_at", *counts)
+
+
+def outdated_clones_job(spark: SparkSession, root: str) -> DataFrame:
+    return outdated_clones(*[read_table(spark, root, name) for name in ("run_ledger", "catalog_tables", "file_changes")])

@@ -64,6 +64,15 @@ DDL: dict[str, str] = dict(
             "message string, trace_id string, latency_ms double, "
             f"attrs {_KV}, cost_usd decimal(18,6), log_date date"
         ),
+        "file_changes": (
+            "change_id bigint, table_id bigint, version bigint, committed_at timestamp, action string, "
+            "file_path string, size_bytes bigint, record_count bigint"
+        ),
+        "table_grants": (
+            "grant_id bigint, object_type string, object_name string, principal string, privilege string, "
+            "granted_by string, granted_at timestamp"
+        ),
+        "saved_queries": "query_id bigint, client string, author string, sql_text string, saved_at timestamp",
         "table_rows": f"table_full_name string, row_key bigint, partition_value string, fields {_KV}",
     }
 )
