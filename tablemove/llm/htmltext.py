@@ -17,6 +17,7 @@ import html
 import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,10 +43,14 @@ _CONTAINERS = frozenset("html body div section main article header ul ol dl tabl
 _BLOCKS = _CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption blockquote pre address hr figcaption summary option legend".split())
 #: Words in a class, id or role that mark menus, adverts, notices, sidebars and reader comments.
 _MARKED = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscri\w*|sidebar|"
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscri\w*|sidebar|"
     r"widget|related|recommend\w*|share|sharing|social|breadcrumbs?|menu|nav|navbar|navigation|pagination|toolbar|footer|masthead|comments?|disqus|repl(?:y|ies)|"
-    r"respond|login|signup|search|hidden|complementary|contentinfo)(?![a-z])"
+    r"respond|login|signup|search|hidden|complementary|contentinfo)"
 )
+#: Words beside such a word that make it a setting of the page (``no-sidebar``, ``comments-open``), not the element's own role.
+_SETTINGS = frozenset("no has with without open closed enabled disabled".split())
+#: Last words of names for elements that hold the content and what stands beside it (``content-sidebar-wrap``).
+_WRAPPERS = frozenset("wrap wrapper container layout".split())
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HIDDEN = re.compile(r"""\s(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
 _TAG = re.compile(r"""<!--.*?(?:--!?>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""", re.S)
@@ -53,6 +58,23 @@ _TAG = re.compile(r"""<!--.*?(?:--!?>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[
 _CUT_OFF = re.compile(r"<(?:[a-zA-Z/!?][^<>]*)?\Z")
 
 
+@lru_cache(maxsize=10_000)
+def _names_boilerplate(label: str) -> bool:
+    """Whether a class, id or role says that its element is a menu, an advert or the like."""
+    words = re.findall("[a-z]+", label)
+    if not any(map(_MARKED.fullmatch, words)) or not _SETTINGS.isdisjoint(words):
+        return False
+    return not (words[0] == "content" and words[-1] in _WRAPPERS)
+
+
+def _marked(name: str, rest: str) -> bool:
+    """Whether an element's attributes mark it as something other than main text."""
+    labels = " ".join(value.strip("\"'") for value in _ATTRIBUTE.findall(rest)).lower().split()
+    if name == "article":  # an article's topics are classes too
+        labels = [label for label in labels if not label.startswith(("category-", "tag-"))]
+    return any(map(_names_boilerplate, labels)) or bool(_HIDDEN.search(rest))
+
+
 @dataclass
 class Block:
     text: str
@@ -110,9 +132,9 @@ def blocks(page: str) -> list[Block]:
                     del stack[depth:]
             elif name in _CONTAINERS:
                 _, marked, article = stack[-1]
-                labels = " ".join(_ATTRIBUTE.findall(rest)).lower().replace("_", "-") if rest else ""
-                own = name in _BOILERPLATE or name == "header" and not article or name not in ("html", "body", "main") and bool(_MARKED.search(labels) or _HIDDEN.search(rest))
-                stack.append((name, marked or own, article or name in ("article", "main")))
+                own = name in _BOILERPLATE or name == "header" and not article or name not in ("html", "body") and bool(rest) and _marked(name, rest)
+                # What a page calls its main element is main text, whatever the elements around it are called.
+                stack.append((name, name != "main" and (marked or own), article or name in ("article", "main")))
     cut = _CUT_OFF.search(page, at)
     text(cut.start() if cut else len(page))
     close()
@@ -139,10 +161,13 @@ def _without_list(found: list[Block]) -> Callable[[str], bool]:
 def judge(found: list[Block]) -> list[Block]:
     """Label every block as good (main text) or not."""
     unlisted = _without_list(found)
-    for block in found:
+    all_link = [False, *(block.article and block.linked > 0.9 for block in found), False]
+    for i, block in enumerate(found, 1):
         stop = _stop_density(block.text)
-        if block.marked or block.linked > 0.5 and not block.article or block.linked > 0.9:
+        if block.marked or block.linked > 0.5 and not block.article or all_link[i] and (all_link[i - 1] or all_link[i + 1]):
             block.good = False
+        elif all_link[i]:
+            continue  # one link between an article's paragraphs is as good as they are, a row of links is a menu
         elif len(block.text) >= 70 and (block.article or stop >= 0.3 or unlisted(block.text)):
             block.good = True
         elif len(block.text) >= 200 and stop < 0.1:
@@ -151,7 +176,8 @@ def judge(found: list[Block]) -> list[Block]:
         for block in found:
             block.good = block.good is None
         return found
-    decided = [(i, b.good) for i, b in enumerate(found) if b.good is not None]
+    # An advert within an article says nothing about the blocks beside it.
+    decided = [(i, b.good) for i, b in enumerate(found) if b.good is not None and not (b.article and b.marked)]
     after = 0
     for i, block in enumerate(found):
         while after < len(decided) and decided[after][0] < i:

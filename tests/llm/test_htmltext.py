@@ -37,8 +37,23 @@ def test_page_with_short_blocks_only():
     assert main_text(page).split("\n") == ["Opening hours", "Monday to Friday, 9 to 5."]
 
 
+def test_articles_keep_single_links_but_no_menus():
+    menu = "<ul><li><a href='/1'>One thing</a><li><a href='/2'>Another thing</a></ul>"
+    page = f"<article><div class='ad'>{PROSE}</div><h1>River</h1><p>By Ann</p><p>{PROSE}</p><p><a href='/map'>{PROSE}</a></p><p>{PROSE}</p>{menu}</article>"
+    assert main_text(page).split("\n") == ["River", "By Ann", PROSE, PROSE, PROSE]
+
+
+def test_classes_that_only_set_up_the_page():
+    for outer, inner in (("content-sidebar-wrap", "post comments-open"), ("no-sidebar", "post"), ("site has_sidebar", "tag-search"), ("container", "x")):
+        page = f"""<div class="{outer}"><article class='{inner}'><p>{PROSE}</p><div class="post_comments"><p>{PROSE}</p></div></article>
+          <div id=sidebar-1><p>{PROSE}</p></div><div class="left-sidebar wide"><p>{PROSE}</p></div></div>"""
+        assert main_text(page) == PROSE
+    assert main_text(f"<div class='menu'><main class='menu'><p>{PROSE}</p></main><p>{PROSE}</p></div>") == PROSE
+
+
 def test_odd_pages(spark):
     assert main_text("<") == main_text("<p") == main_text("<!-- a") == main_text("<script>a") == ""
     assert len(main_text("<article>" + f"<p>{PROSE}" * 5000)) == 5000 * (len(PROSE) + 1) - 1
     pages = spark.createDataFrame([(1, None), (2, ""), (3, f"<main>{PROSE}")], "page_id long, html string")
     assert [r[0] for r in pages.orderBy("page_id").select(F.coalesce(extracted(F.col("html")), F.lit(""))).collect()] == ["", "", PROSE]
+    assert pages.limit(0).select(extracted(F.col("html"))).collect() == []
