@@ -25,8 +25,10 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from operator import itemgetter
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -50,10 +52,26 @@ class Vocabulary:
     def __post_init__(self) -> None:
         usable = lambda i: not self.bytes_at <= i < self.bytes_at + 256 and i > 2
         self.ids = {piece: i for i, piece in enumerate(self.pieces) if usable(i)}
-        self.begun = {piece[:i] for piece in self.ids for i in range(1, len(piece) + 1)}
+        self.letters = {piece for piece in self.ids if len(piece) == 1}
         self.unknown = min(self.scores[i] for i in self.ids.values() if self.scores[i] > -1e8) - 10.0
-        #: Every piece with its score and id, and every beginning of a piece.
-        self.table = dict.fromkeys(self.begun) | {piece: (self.scores[i], i) for piece, i in self.ids.items()}
+
+    @cached_property
+    def _finder(self) -> ahocorasick.Automaton:
+        finder = ahocorasick.Automaton()
+        for piece, i in self.ids.items():
+            finder.add_word(piece, (len(piece), self.scores[i], i))
+        finder.make_automaton()
+        return finder
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in self.__dict__.items() if name != "_finder"}
+
+    def lattice(self, word: str) -> Iterable[tuple[int, tuple[int, float, int]]]:
+        """All pieces in ``word`` by the place of their last character: length, score and id. A character without a piece has id -1."""
+        found = self._finder.iter(word)
+        if self.letters.issuperset(word):
+            return found
+        return sorted([*found, *((i, (1, self.unknown, -1)) for i, letter in enumerate(word) if letter not in self.letters)], key=itemgetter(0))
 
     @classmethod
     def read(cls, model_file: str) -> Vocabulary:
@@ -73,28 +91,19 @@ class Vocabulary:
 
     def first(self, word: str) -> tuple[float, tuple[int, ...], float]:
         """The best segmentation's score and ids, and how much worse the second best scores."""
-        find, size = self.table.get, len(word)
+        size = len(word)
         top, second = [0.0] + [-np.inf] * size, [-np.inf] * (size + 1)
         back: list[tuple[int, int]] = [(0, 0)] * (size + 1)
-        for start in range(size):
-            base, other = top[start], second[start]
-            for end in range(start + 1, size + 1):
-                step = find(word[start:end], 0)
-                if step:
-                    score, piece = step
-                elif end == start + 1:
-                    score, piece = self.unknown, -1
-                elif step is None:
-                    continue
-                else:
-                    break
-                total = base + score
-                if total > top[end]:
-                    second[end] = max(top[end], other + score)
-                    top[end] = total
-                    back[end] = (start, piece)
-                elif total > second[end]:
-                    second[end] = total
+        for end, (length, score, piece) in self.lattice(word):
+            end += 1
+            start = end - length
+            total = top[start] + score
+            if total > top[end]:
+                second[end] = max(top[end], second[start] + score)
+                top[end] = total
+                back[end] = (start, piece)
+            elif total > second[end]:
+                second[end] = total
         ids: list[int] = []
         end = size
         while end:
@@ -110,7 +119,7 @@ class Vocabulary:
     def remembered(self):
         """``first`` with ids as packed 32-bit integers. A worker process keeps the answers from task to task."""
 
-        @lru_cache(maxsize=400_000)
+        @lru_cache(maxsize=100_000)
         def solve(word: str) -> tuple[bytes, float, float]:
             score, ids, loss = self.first(word)
             return array("i", ids).tobytes(), score, loss
@@ -119,25 +128,15 @@ class Vocabulary:
 
     def best(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The word's ``n`` best segmentations as (score, ids), best first. Characters without a piece become bytes."""
-        ids, scores, begun, size = self.ids, self.scores, self.begun, len(word)
+        size = len(word)
         forward = [0.0] + [-np.inf] * size
         steps: list[list[tuple[int, float, int]]] = [[] for _ in range(size + 1)]
-        for start in range(size):
-            base = forward[start]
-            for end in range(start + 1, size + 1):
-                part = word[start:end]
-                piece = ids.get(part)
-                if piece is not None:
-                    score = scores[piece]
-                elif end == start + 1:
-                    piece, score = -1, self.unknown
-                elif part in begun:
-                    continue
-                else:
-                    break
+        for end, (length, score, piece) in self.lattice(word):
+            end += 1
+            start = end - length
+            if forward[start] > -np.inf:
                 steps[end].append((start, score, piece))
-                if base + score > forward[end]:
-                    forward[end] = base + score
+                forward[end] = max(forward[end], forward[start] + score)
         found = []
         heap = [(-forward[size], size, 0.0, ())]
         while heap and len(found) < n:
@@ -207,6 +206,8 @@ def count_pieces(docs: DataFrame, model_file: str, text_col: str = "text") -> li
     return counts
 
 
+#: Documents encoded at a time.
+_ROWS = 500
 _CHANGE = "array<struct<position: int, ids: array<int>, instead: array<int>>>"
 _OTHERS = pa.list_(pa.struct([
     ("score", pa.float64()),
@@ -214,18 +215,21 @@ _OTHERS = pa.list_(pa.struct([
 ]))
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text", n: int = 2, keep: Sequence[str] = ()) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text", n: int = 2, keep: Sequence[str] = (), decode: bool = False) -> DataFrame:
     """One row per document: ``doc_id``, the columns to ``keep``, ``ids`` and ``score`` of the best segmentation, and the ``others``.
 
     Each of the ``n - 1`` others has its score and its changes: from a position
     in ``ids`` on, which ids stand instead of which. A null text has null ids.
+    With ``decode``, the text that the ids spell is added as ``decoded``; that
+    spares the ids a second way to Python.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         solve = known.remembered()
-        for batch in batches:
+        # A few rows at a time, so that long texts don't fill the memory.
+        for batch in (whole.slice(at, _ROWS) for whole in batches for at in range(0, whole.num_rows, _ROWS)):
             ids, scores, others = [], [], []
             for text in batch.column(0):
                 text = text.as_py()
@@ -248,10 +252,12 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id"
                 ])
             ends = np.cumsum([0] + [len(x or b"") // 4 for x in ids]).astype(np.int32)
             listed = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(x or b"" for x in ids), np.int32)), mask=pa.array([x is None for x in ids]))
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], listed, pa.array(scores, pa.float64()), pa.array(others, _OTHERS)], [*batch.schema.names[1:], "ids", "score", "others"])
+            texts = [pa.array([None if x is None else known.decode(memoryview(x).cast("i")) for x in ids], pa.string())] if decode else []
+            columns = [*batch.columns[1:], listed, pa.array(scores, pa.float64()), pa.array(others, _OTHERS), *texts]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[1:], "ids", "score", "others", *["decoded"] * decode])
 
     texts = docs.select(F.col(text_col).alias("text"), F.col(id_col).alias("doc_id"), *keep)
-    found = StructType.fromDDL(f"ids array<int>, score double, others array<struct<score: double, changes: {_CHANGE}>>")
+    found = StructType.fromDDL(f"ids array<int>, score double, others array<struct<score: double, changes: {_CHANGE}>>" + ", decoded string" * decode)
     return texts.mapInArrow(run, StructType([*texts.schema.fields[1:], *found.fields]))
 
 
@@ -278,7 +284,7 @@ def encode_corpus(docs: DataFrame, model_file: str | None = None, keep: Sequence
     model_file = model_file or default_model()
     vocabulary = Vocabulary.read(model_file).weighted(count_pieces(docs, model_file))
     text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *keep)
-    return decode_ids(encode_texts(text, vocabulary, keep=keep).withColumn("n_pieces", F.size("ids").cast("long")), vocabulary)
+    return encode_texts(text, vocabulary, keep=keep, decode=True).withColumn("n_pieces", F.size("ids").cast("long"))
 
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:

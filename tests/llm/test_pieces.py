@@ -37,6 +37,8 @@ def test_round_trip_and_odd_rows(spark):
     texts = [None, "", " ", "ab  ba\n\naba", "é▁\x00 b", " a b ", "ab " * 20000]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
     encoded = encode_texts(docs, vocabulary, n=3)
+    at_once = encode_texts(docs, vocabulary, n=3, decode=True)
+    assert {r.doc_id: r.decoded for r in at_once.collect()} == dict(enumerate(texts)) and at_once.limit(0).count() == 0
     rows = {r.doc_id: r for r in decode_ids(encoded, vocabulary).collect()}
     assert [rows[i].decoded for i in range(len(texts))] == texts
     best = rows[3]
