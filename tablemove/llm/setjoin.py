@@ -45,8 +45,8 @@ _ORDER = np.uint64(0xD6E8FEB86659FD93)
 
 #: An index row with more texts than this is crowded.
 _CROWD = 8
-#: What an index row of two n-grams or fewer costs, in rows.
-_THIN = 4
+#: What an index row of two n-grams or fewer costs on top, in rows: it has to be stored and compared once more if unrelated texts share it.
+_THIN = 2
 #: The low bits of an index row name its size band; the last value marks rows that are never ignored.
 _BAND = np.uint64(63)
 
