@@ -45,8 +45,6 @@ _ORDER = np.uint64(0xD6E8FEB86659FD93)
 
 #: An index row with more texts than this is crowded.
 _CROWD = 8
-#: What an index row of two n-grams or fewer costs on top, in rows: it has to be stored and compared once more if unrelated texts share it.
-_THIN = 2
 #: The low bits of an index row name its size band; the last value marks rows that are never ignored.
 _BAND = np.uint64(63)
 
@@ -71,9 +69,14 @@ def ngram_set(data, n: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Similarity:
-    """Jaccard similarity of ``percent`` or more, in whole numbers."""
+    """Jaccard similarity of ``percent`` or more, in whole numbers.
+
+    ``thin`` is what an index row of two n-grams or fewer costs on top, in
+    rows. A low cost makes the index smaller, but unrelated texts share more rows.
+    """
 
     percent: int
+    thin: int = 4
 
     def partner(self, size: int) -> int:
         """The largest set that a set of this size can be similar to."""
@@ -105,12 +108,12 @@ def layouts(similarity: Similarity, longest: int) -> list[Layout]:
     while low <= longest:
         top = max(low, low * 3 // 2 - 1)
         need = similarity.distance(top, similarity.partner(top)) + 1
-        found.append(min((_layout(low, need, loose) for loose in (0, (need + 1) // 2)), key=lambda x: x[0])[1])
+        found.append(min((_layout(low, need, loose, similarity.thin) for loose in (0, (need + 1) // 2)), key=lambda x: x[0])[1])
         low = top + 1
     return found
 
 
-def _layout(low: int, need: int, loose: int) -> tuple[float, Layout]:
+def _layout(low: int, need: int, loose: int, cost: int) -> tuple[float, Layout]:
     """The cost of a layout for a set of ``low`` n-grams, and the layout.
 
     Index rows cost one each, and those of two n-grams or fewer more, since unrelated sets share them.
@@ -123,7 +126,7 @@ def _layout(low: int, need: int, loose: int) -> tuple[float, Layout]:
     segments = strict + spare + loose
     filling = low / segments
     thin = segments * math.exp(-filling) * (1 + filling + filling**2 / 2) if need > 1 else 0
-    return segments + low * (loose > 0) + _THIN * thin, Layout(low, segments, loose, spare)
+    return segments + low * (loose > 0) + cost * thin, Layout(low, segments, loose, spare)
 
 
 def index_rows(grams: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, list[tuple[int, int]]]:
@@ -261,7 +264,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     words (null and empty texts too) link with nothing. A null id takes part
     but never names a component unless all ids in it are null.
     """
-    rows = _labelled(docs, id_col, text_col, n, percent)
+    rows = _labelled(docs, id_col, text_col, n, Similarity(percent))
     linked = rows.where("n_grams > 0")
     first = linked.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return linked.join(first, "label").select("doc_id", "n_grams", "component_id").union(
@@ -269,10 +272,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
 
 
-def _labelled(docs: DataFrame, id_col: str, text_col: str, n: int, percent: int) -> DataFrame:
+def _labelled(docs: DataFrame, id_col: str, text_col: str, n: int, similarity: Similarity) -> DataFrame:
     """``doc_id``, ``text_key``, ``n_grams`` and ``label`` of every document; similar texts share a label."""
     shared_dir(docs.sparkSession)
-    similarity = Similarity(percent)
     texts = docs.select(F.col(id_col).alias("doc_id"), text_key(text_col).alias("text_key"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     measured = texts.mapInArrow(_measure(n, similarity), f"doc_id {id_type}, text_key long, n_grams long, rooms array<struct<band: int, room: int>>").checkpoint()
@@ -304,7 +306,7 @@ def without_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Different texts under one id all stay, unless they are similar. Rows
     without an id all stay, since no id says which of them to keep.
     """
-    rows = _labelled(docs, id_col, text_col, n, percent).where("doc_id is not null")
+    rows = _labelled(docs, id_col, text_col, n, Similarity(percent, thin=2)).where("doc_id is not null")
     first = rows.where("n_grams > 0").groupBy("label").agg(F.min(F.struct("doc_id", "text_key")).alias("first")).select("first.*")
     kept = first.union(rows.where("n_grams = 0").select("doc_id", "text_key").distinct())
     keyed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(id_col).alias("doc_id"), text_key(text_col).alias("text_key"))
