@@ -94,18 +94,23 @@ LEDGER_TABLE_SCHEMA = DDL["run_ledger"]
 
 
 def record_ledger(spark: SparkSession, table: SnapshotTable, run_rows: DataFrame) -> None:
-    """Merge one run's attempts into the durable ledger, keyed by attempt_id."""
-    table.upsert(run_rows.dropDuplicates(["attempt_id"]), ["attempt_id"])
+    """Merge the attempts of one or more runs into the durable ledger, keyed by attempt_id.
+
+    The ledger is written once, however many runs there are, and ends up as if
+    they had been merged one by one in run_id order: an attempt that several
+    runs hold is taken from the last of them.
+    """
+    known = run_rows.where("attempt_id IS NOT NULL")
+    last = known.groupBy("attempt_id").agg(F.max_by(F.struct(*run_rows.columns), F.coalesce("run_id", F.lit(-(2**63)))).alias("row")).select("row.*")
+    unnamed = run_rows.where("attempt_id IS NULL").dropDuplicates(["run_id"])  # no key says that those of two runs are one attempt
+    table.upsert(last.unionByName(unnamed), ["attempt_id"])
 
 
 def record_ledger_job(spark: SparkSession, root: str) -> DataFrame:
-    """Merge every run of the ledger, in run_id order, into an empty ledger table."""
+    """Merge every run of the ledger into an empty ledger table."""
     schema, area = _scratch_schema(spark, "ledger")
     table = SnapshotTable(spark, f"{schema}.run_ledger", f"{area}/run_ledger", LEDGER_TABLE_SCHEMA)
-    ledger = read_table(spark, root, "run_ledger")
-    runs = [r[0] for r in ledger.select("run_id").distinct().orderBy("run_id").collect()]
-    for run_id in runs:
-        record_ledger(spark, table, ledger.where(F.col("run_id") == run_id))
+    record_ledger(spark, table, read_table(spark, root, "run_ledger").where("run_id IS NOT NULL"))
     return ledger_with_durations(table.read())
 
 
