@@ -13,8 +13,11 @@ Every layout has a few segments more than the pigeonhole needs, so similar sets
 share that many index rows more than one. A set may therefore ignore as many
 rows that are crowded, as those made of a common phrase are; a set with more
 crowded rows, such as one of a thousand near copies, keeps them all. Sets that
-still share a row are candidates, and every candidate pair that could join two
-components is verified on the n-grams themselves.
+still share a row are candidates if their sketches allow it. A sketch tells of
+each of many hash values whether an odd number of the set's n-grams have it, so
+two sets differ in at least as many n-grams as their sketches do in bits. Every
+candidate pair that could join two components is then verified on the n-grams
+themselves.
 """
 
 from __future__ import annotations
@@ -36,7 +39,7 @@ from tablemove.llm.fingerprints import Substrings, mix
 from tablemove.llm.neighbours import same_as_neighbours, sorted_rows
 from tablemove.llm.repeats import text_key
 from tablemove.sources import read_table
-from tablemove.workspace import shared_dir
+from tablemove.workspace import brief_shuffles, shared_dir
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -50,6 +53,10 @@ _BAND = np.uint64(63)
 
 #: N-grams that one task compares with each other at most, give or take a set.
 _TILE = 1_000_000
+#: Sketches that one task compares with each other at most, about.
+_SKETCHES = 10_000
+#: An index row with more texts than this has its sketches compared in tiles, not pair by pair.
+_PAIRED = 32
 
 
 def ngram_set(data, n: int) -> np.ndarray:
@@ -67,6 +74,19 @@ def ngram_set(data, n: int) -> np.ndarray:
     return np.unique(mix(grams))
 
 
+def sketch(grams: np.ndarray) -> bytes:
+    """A bit for each hash value, set if an odd number of n-grams have it; there are one to two bits for each n-gram."""
+    width = max(64, 1 << len(grams).bit_length())
+    counts = np.bincount((mix(grams ^ _ORDER) & np.uint64(width - 1)).astype(np.int64), minlength=width)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
+def folded(sketches: Iterable[bytes]) -> np.ndarray:
+    """One row for each sketch, all as wide as the smallest: the halves of a sketch add up to one of half its width."""
+    size = min(map(len, sketches)) // 8
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, size), axis=0) for s in sketches])
+
+
 @dataclass(frozen=True)
 class Similarity:
     """Jaccard similarity of ``percent`` or more, in whole numbers.
@@ -76,7 +96,7 @@ class Similarity:
     """
 
     percent: int
-    thin: int = 4
+    thin: int = 1
 
     def partner(self, size: int) -> int:
         """The largest set that a set of this size can be similar to."""
@@ -89,6 +109,10 @@ class Similarity:
     def holds(self, common, a, b):
         return 100 * common >= self.percent * (a + b - common)
 
+    def allows(self, differing, a, b):
+        """Whether sets that differ in so many n-grams at least can be similar."""
+        return (100 + self.percent) * np.maximum(differing, abs(a - b)) <= (100 - self.percent) * (a + b)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -161,14 +185,15 @@ def index_rows(grams: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, l
 
 
 def _measure(n: int, similarity: Similarity):
-    """Set size of every document, and how many crowded rows of each band it may ignore."""
+    """Set size and sketch of every document, and how many crowded rows of each band it may ignore."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [ngram_set(text.as_buffer(), n) for text in batch.column("text")]
             rooms = [[{"band": band, "room": left} for band, left in index_rows(grams, similarity)[1]] if len(grams) else [] for grams in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_key"), pa.array(map(len, sets), pa.int64()), pa.array(rooms, _ROOMS)], ["doc_id", "text_key", "n_grams", "rooms"]
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(map(len, sets), pa.int64()), pa.array(map(sketch, sets), pa.binary()), pa.array(rooms, _ROOMS)],
+                ["doc_id", "text_key", "n_grams", "sketch", "rooms"],
             )
 
     return run
@@ -203,8 +228,55 @@ def _meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(row[rows][keep]), pa.array(key[rows][keep])], ["row", "text_key"])
 
 
-def _candidates(index: DataFrame, rooms: DataFrame) -> DataFrame:
-    """Links between texts that share an index row which one of them may not ignore."""
+def _allowed(similarity: Similarity):
+    """The pairs whose sketches allow them to be similar."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, size_a, size_b = (batch.column(name).to_numpy() for name in ("a", "b", "size_a", "size_b"))
+            sketches = zip(batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist())
+            differing = np.array([np.bitwise_count(np.bitwise_xor(*folded(pair))).sum(dtype=np.int64) for pair in sketches], np.int64)
+            near = similarity.allows(differing, size_a, size_b)
+            yield pa.RecordBatch.from_arrays([pa.array(a[near]), pa.array(b[near])], ["a", "b"])
+
+    return run
+
+
+def _allowed_in_crowd(similarity: Similarity):
+    """Walk from sketch to sketch that allows similarity, so that every component in the tile is found whole."""
+
+    def run(tile: pd.DataFrame) -> pd.DataFrame:
+        keys, sizes, bits = tile["text_key"].to_numpy(), tile["n_grams"].to_numpy(), folded(tile["sketch"])
+        left = np.arange(len(keys))
+        links: list[tuple[int, int]] = []
+        queue: list[int] = []
+        while len(left):
+            if not queue:  # a new component begins
+                queue.append(int(left[0]))
+                left = left[1:]
+                continue
+            at = queue.pop()
+            near = similarity.allows(np.bitwise_count(bits[left] ^ bits[at]).sum(axis=1, dtype=np.int64), sizes[left], sizes[at])
+            links += [(keys[at], keys[i]) for i in left[near]]
+            queue += left[near].tolist()
+            left = left[~near]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return run
+
+
+def _dealt(members: DataFrame, group: str, weight, most: int) -> DataFrame:
+    """Each text of a group with its tiles ``i`` and ``j``: a large group is dealt into parts, and every two parts meet in one tile."""
+    parts = members.groupBy(group).agg(F.ceil(F.sum(weight) / most).cast("int").alias("parts"))
+    return (
+        members.join(parts, group).withColumn("part", F.pmod(F.xxhash64("text_key"), F.col("parts")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select("text_key", group, F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+    )
+
+
+def _candidates(index: DataFrame, measured: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links between texts that share an index row which one of them may not ignore, if their sketches allow it."""
     shared = (
         index
         .repartition("row").sortWithinPartitions("row")
@@ -213,11 +285,22 @@ def _candidates(index: DataFrame, rooms: DataFrame) -> DataFrame:
     band = F.col("row").bitwiseAND(F.lit(int(_BAND))).cast("int")
     crowded = shared.where(band != int(_BAND)).groupBy("row").count().where(F.col("count") > _CROWD).select("row", F.lit(True).alias("crowded"))
     marked = shared.join(crowded, "row", "left").withColumn("band", F.when(F.col("crowded"), band))
-    rooms = rooms.select("text_key", F.inline("rooms")).distinct()
+    rooms = measured.select("text_key", F.inline("rooms")).distinct()
     ignored = marked.where("crowded").groupBy("text_key", "band").count().join(rooms, ["text_key", "band"]).where("count <= room")
     kept = marked.join(ignored.select("text_key", "band"), ["text_key", "band"], "left_anti").select("row", "text_key")
-    first = kept.groupBy("row").agg(F.min("text_key").alias("first"))
-    return kept.join(first, "row").where("text_key <> first").select("text_key", "first").distinct()
+    # Near copies share many rows; one row stands for all with the same texts.
+    rows = kept.groupBy("row").agg(F.count("text_key").alias("n"), F.min("text_key").alias("first"), F.sum(F.xxhash64("text_key").cast("decimal(20)")).alias("texts"))
+    rows = rows.where("n > 1").groupBy("n", "first", "texts").agg(F.min("row").alias("row")).select("row", "n")
+    kept = kept.join(rows, "row").checkpoint()
+    sketches = measured.select("text_key", "n_grams", "sketch").dropDuplicates(["text_key"])
+    few = kept.where(F.col("n") <= _PAIRED).groupBy("row").agg(F.collect_list("text_key").alias("b"))
+    pairs = few.withColumn("a", F.explode("b")).select("a", F.explode("b").alias("b")).where("a < b").distinct()
+    for end in "ab":
+        pairs = pairs.join(sketches.toDF(end, f"size_{end}", f"sketch_{end}"), end)
+    crowds = _dealt(kept.where(F.col("n") > _PAIRED), "row", F.lit(1), _SKETCHES).join(sketches, "text_key")
+    return pairs.mapInArrow(_allowed(similarity), "a long, b long").union(
+        crowds.groupBy("row", "i", "j").applyInPandas(_allowed_in_crowd(similarity), "a long, b long")
+    )
 
 
 def _verify(n: int, similarity: Similarity):
@@ -277,20 +360,13 @@ def _labelled(docs: DataFrame, id_col: str, text_col: str, n: int, similarity: S
     shared_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("doc_id"), text_key(text_col).alias("text_key"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    measured = texts.mapInArrow(_measure(n, similarity), f"doc_id {id_type}, text_key long, n_grams long, rooms array<struct<band: int, room: int>>").checkpoint()
+    measured = texts.mapInArrow(_measure(n, similarity), f"doc_id {id_type}, text_key long, n_grams long, sketch binary, rooms array<struct<band: int, room: int>>").checkpoint()
     # The index is much larger than what it is made for, so its rows go straight into their shuffle and are stored nowhere else.
     index = texts.select("text_key", "text").mapInArrow(_index(n, similarity), "row long, text_key long")
-    groups = components(_candidates(index, measured)).withColumnRenamed("component", "candidates")
+    groups = components(_candidates(index, measured, similarity)).withColumnRenamed("component", "candidates")
     sizes = measured.select("text_key", "n_grams").distinct()
     members = groups.join(sizes, groups["node"] == sizes["text_key"]).select("text_key", "candidates", "n_grams")
-    tiles = members.groupBy("candidates").agg(F.ceil(F.sum(F.col("n_grams") + 100) / _TILE).cast("int").alias("parts"))
-    # A large group is dealt into parts, and every two parts meet in one tile.
-    part = F.pmod(F.xxhash64("text_key"), F.col("parts")).cast("int")
-    placed = (
-        members.join(tiles, "candidates").withColumn("part", part)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("text_key", "candidates", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
-    )
+    placed = _dealt(members, "candidates", F.col("n_grams") + 100, _TILE)
     links = (
         placed.join(texts.select("text_key", "text").dropDuplicates(["text_key"]), "text_key")
         .groupBy("candidates", "i", "j").applyInPandas(_verify(n, similarity), "a long, b long")
@@ -306,7 +382,9 @@ def without_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Different texts under one id all stay, unless they are similar. Rows
     without an id all stay, since no id says which of them to keep.
     """
-    rows = _labelled(docs, id_col, text_col, n, Similarity(percent, thin=2)).where("doc_id is not null")
+    with brief_shuffles(docs.sparkSession):
+        rows = _labelled(docs, id_col, text_col, n, Similarity(percent))
+    rows = rows.where("doc_id is not null")
     first = rows.where("n_grams > 0").groupBy("label").agg(F.min(F.struct("doc_id", "text_key")).alias("first")).select("first.*")
     kept = first.union(rows.where("n_grams = 0").select("doc_id", "text_key").distinct())
     keyed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(id_col).alias("doc_id"), text_key(text_col).alias("text_key"))

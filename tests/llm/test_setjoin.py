@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from tablemove.llm.setjoin import Similarity, index_rows, ngram_set, similar_documents, without_similar
+from tablemove.llm import setjoin
+from tablemove.llm.setjoin import Similarity, folded, index_rows, ngram_set, similar_documents, sketch, without_similar
 
 
 def made_up_texts():
@@ -75,3 +76,24 @@ def test_different_texts_under_one_id_stay(spark):
     texts = ["a b c d e f", "a b c d e f", "u v w x y z", "", None]
     docs = spark.createDataFrame([(1, t) for t in texts] + [(2, "u v w x y z")], "doc_id long, text string")
     assert sorted((r.doc_id, r.text or "") for r in without_similar(docs).collect()) == [(1, ""), (1, "a b c d e f"), (1, "u v w x y z")]
+
+
+def test_sketches_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(2)
+    for size in (1, 5, 63, 64, 300, 5000):
+        a = np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))
+        b = np.unique(np.concatenate([a[size // 3:], rng.integers(0, 2**64, size // 2, dtype=np.uint64)]))
+        bits = np.bitwise_count(np.bitwise_xor(*folded([sketch(a), sketch(b)]))).sum()
+        assert bits <= len(np.setxor1d(a, b))
+
+
+def test_a_shared_phrase_makes_no_candidates(spark, monkeypatch):
+    rng = random.Random(5)
+    tail = "the same eight words stand at every end"
+    texts = [" ".join([*(f"w{rng.randrange(10**6)}" for _ in range(40)), tail]) for _ in range(300)]
+    compared = []
+    components = setjoin.components
+    monkeypatch.setattr(setjoin, "components", lambda links: (compared.append(links.count()), components(links))[1])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert without_similar(docs).count() == 300
+    assert compared[0] == 0
