@@ -23,10 +23,13 @@ import heapq
 import os
 import re
 from array import array
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
+from itertools import batched
 from operator import itemgetter
+from typing import TYPE_CHECKING
 
 import ahocorasick
 import numpy as np
@@ -38,7 +41,12 @@ from pyspark.sql.types import StructType
 
 from tablemove.sources import read_table
 
+if TYPE_CHECKING:
+    from sentencepiece import SentencePieceProcessor
+
 _WORDS = re.compile(r" *[^ \n]+| +|\n")
+#: Words that a worker process remembers, about 200 MB. Rare words come back too, so a small memory solves them again and again.
+_KNOWN_WORDS = 500_000
 
 
 @dataclass
@@ -119,7 +127,7 @@ class Vocabulary:
     def remembered(self):
         """``first`` with ids as packed 32-bit integers. A worker process keeps the answers from task to task."""
 
-        @lru_cache(maxsize=100_000)
+        @lru_cache(maxsize=_KNOWN_WORDS)
         def solve(word: str) -> tuple[bytes, float, float]:
             score, ids, loss = self.first(word)
             return array("i", ids).tobytes(), score, loss
@@ -183,6 +191,22 @@ def n_best(words: list[list[tuple[float, tuple[int, ...]]]], n: int) -> list[tup
     return found
 
 
+def pieces_of_words(model: SentencePieceProcessor, words: Counter[str]) -> np.ndarray:
+    """How often the model uses each piece, by id, in texts that hold each of the ``words`` so many times.
+
+    Words are encoded once each, many at a time with a line end before each one.
+    """
+    line_end = model.piece_to_id("<0x0A>")
+    seen = np.zeros(len(model), np.int64)
+    seen[line_end] = words.pop("\n", 0)
+    for some in batched(words.items(), 1000):
+        ids = model.encode_as_numpy("".join(["\n" + word for word, _ in some]))
+        ends = ids == line_end
+        times = np.array([0, *(n for _, n in some)])[np.cumsum(ends)]
+        seen += np.bincount(ids[~ends], times[~ends], len(model)).astype(np.int64)
+    return seen
+
+
 def count_pieces(docs: DataFrame, model_file: str, text_col: str = "text") -> list[int]:
     """How often the model's own encoding of all documents uses each piece, by id."""
     from sentencepiece import SentencePieceProcessor
@@ -192,11 +216,15 @@ def count_pieces(docs: DataFrame, model_file: str, text_col: str = "text") -> li
     shared = docs.sparkSession.sparkContext.broadcast(model.serialized_model_proto())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen = SentencePieceProcessor(model_proto=shared.value), np.zeros(size, np.int64)
+        own, seen, words = SentencePieceProcessor(model_proto=shared.value), np.zeros(size, np.int64), Counter()
         for batch in batches:
             for text in batch.column(0):
-                if text.is_valid:
-                    seen += np.bincount(own.encode_as_numpy(text.as_py()), minlength=size)
+                if text.is_valid and (text := text.as_py()):
+                    words.update(_WORDS.findall(" " + text))
+                    if len(words) > _KNOWN_WORDS:
+                        seen += pieces_of_words(own, words)
+                        words.clear()
+        seen += pieces_of_words(own, words)
         used = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used])], ["piece", "n"])
 

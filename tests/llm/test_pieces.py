@@ -1,10 +1,12 @@
 """Segmentations against all ways to cut a word, and the way back to the text."""
 
 import os
+from collections import Counter
 
+import numpy as np
 import pytest
 
-from tablemove.llm.pieces import Vocabulary, decode_ids, encode_corpus, encode_texts, encoded_documents
+from tablemove.llm.pieces import _WORDS, Vocabulary, decode_ids, default_model, encode_corpus, encode_texts, encoded_documents, pieces_of_words
 from tablemove.sources import read_table
 
 PIECES = ["<unk>", "<s>", "</s>", *(f"<0x{i:02X}>" for i in range(256)), " ", "a", "b", "ab", " a", "ba", "aba", " ab", "  "]
@@ -51,6 +53,29 @@ def test_round_trip_and_odd_rows(spark):
         assert vocabulary.decode(ids) == texts[3] and abs(sum(SCORES[i] for i in ids if i > 258) - (other.score - 2 * vocabulary.unknown)) < 1e-9
 
 
+def test_many_rare_words_are_solved_only_once():
+    vocabulary = Vocabulary(PIECES, SCORES, 3)
+    solve = vocabulary.remembered()
+    words = [f"{i:018b}".replace("0", "a").replace("1", "b") for i in range(150_000)]
+    for _ in range(2):
+        for word in words:
+            solve(word)
+    assert solve.cache_info().misses == len(words)
+
+
+def test_pieces_counted_by_word_are_those_of_the_whole_texts():
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=default_model())
+    texts = ["the  people of the town\n\n with it ", "\n", " \n ", "世界🙂\n x\x00y\t z", "▁ d▁e <s> <0x0A>"]
+    words = Counter(word for text in texts for word in _WORDS.findall(" " + text))
+    whole = np.bincount([i for text in texts for i in model.encode(text)], minlength=len(model))
+    assert pieces_of_words(model, words).tolist() == whole.tolist()
+    assert not pieces_of_words(model, Counter()).any()
+
+
 def test_public_model():
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
